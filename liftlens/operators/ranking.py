@@ -5,7 +5,9 @@ value of a group in one task's memory, which fails when one group holds a large
 share of the rows. Here values are instead range-partitioned and sorted across
 the cluster; each partition numbers its rows locally, the partition sizes (one
 row per partition) give offsets, and the few rows at the wanted ranks are then
-picked out with a join. No step gathers a group into one task.
+picked out with a join. No step gathers a group into one task. The sorted
+rows are written once as a checkpoint in the shared folder, which both fixes
+the range partitions for all later reads and survives executor loss.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftlens.session import reliable_checkpoint
+
 POSITION = "_pos"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the lower 33 bits
 
@@ -27,13 +31,15 @@ def global_positions(df: DataFrame, order_by: Sequence[Column | str], num_partit
     """Add ``_pos``: the 0-based position of each row in the total order ``order_by``.
 
     Rows equal in all ordering columns may take their positions in any order.
+    The sorted, numbered rows are checkpointed once: range bounds are sampled
+    per plan, so every later read must see the same materialised partitions.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_by)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
-    numbered = ranged.withColumn("_rid", rid)
+    numbered = reliable_checkpoint(ranged.withColumn("_rid", rid))
     numbered = numbered.withColumn("_part", F.shiftright(F.col("_rid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_rid").bitwiseAND((1 << _LOCAL_BITS) - 1)
     )

@@ -57,6 +57,27 @@ def shared_work_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write to the shared work folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = shared_work_dir(spark)
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` once in the shared checkpoint folder and cut its lineage.
+
+    Later reads see exactly the same rows in the same partitions, and the data
+    survives the loss of the executors that computed it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared work folder for one job run."""
     return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
