@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from liftlens.functions.text import normalize_key
 
 from liftlens.operators import status_analytics as sa
 from liftlens.operators.departments import parse_department_rules, resolve_aliases
@@ -112,3 +115,9 @@ def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly history and a two-point forecast line."""
     monthly = monthly_report_counts(spark, data_dir)
     return sa.forecast_series(monthly, sa.forecast_next_month(monthly))
+
+
+def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw status codes with their normalised key text (``41.0`` and `` 41 `` give ``41``)."""
+    codes = T.read_table(spark, data_dir, T.STATUS_CODES)
+    return codes.select("line_no", F.col("code").alias("raw"), normalize_key(F.col("code")).alias("key_text"))
