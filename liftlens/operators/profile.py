@@ -190,3 +190,52 @@ def numeric_sequence(df: DataFrame, value_col: str, order_by: Sequence[Column])
     order = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order_by))]
     pos = global_positions(keyed, order)
     return pos.select(F.col("_pos").alias("position"), F.col("value").cast("double").alias("value"))
+
+
+def missingness_by(df: DataFrame, group_col: str) -> DataFrame:
+    """``missingness`` per dataset: ``(dataset, column, missing, missing_pct)`` in one pass."""
+    cols = [c for c in df.columns if c != group_col]
+    agg = df.groupBy(F.col(group_col).alias("dataset")).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(cols)]
+    )
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_m{i}").alias("missing")) for i, c in enumerate(cols)])
+    return agg.select("dataset", "_rows", F.inline(cells)).select(
+        "dataset", "column", F.col("missing").cast("long").alias("missing"), pct(F.col("missing"), F.col("_rows")).alias("missing_pct")
+    )
+
+
+def numeric_summary_by(df: DataFrame, group_col: str) -> DataFrame:
+    """``numeric_summary`` per dataset (columns without values in a dataset are absent)."""
+    cols = columns_of_class(df.drop(group_col), NUMERIC)
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols])
+    long_form = df.select(F.col(group_col).alias("dataset"), F.inline(cells)).where(F.col("value").isNotNull())
+    basic = long_form.groupBy("dataset", "column").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    q = exact_quantiles(long_form, ["dataset", "column"], "value", SUMMARY_PERCENTILES)
+    return basic.join(q, ["dataset", "column"], "left").select(
+        "dataset", "column", "count", "mean", "std", "min", *SUMMARY_PERCENTILES.keys(), "max"
+    )
+
+
+def categorical_top_values_by(df: DataFrame, group_col: str, max_cardinality: int = 20, top_n: int = 5) -> DataFrame:
+    """``categorical_top_values`` per dataset, from one value-count aggregation."""
+    cols = columns_of_class(df.drop(group_col), TEXT)
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols])
+    counts = df.select(F.col(group_col).alias("dataset"), F.inline(cells)).groupBy("dataset", "column", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    card = counts.groupBy("dataset", "column").agg(
+        F.count(F.col("value")).alias("n_distinct"), F.sum("n").alias("_rows")
+    ).where((F.col("n_distinct") >= 1) & (F.col("n_distinct") <= max_cardinality))
+    labelled = counts.join(card, ["dataset", "column"]).select(
+        "dataset", "column", or_missing(F.col("value")).alias("value"), "n", "n_distinct", "_rows"
+    )
+    ranked = rank_within(labelled, ["dataset", "column"], [F.col("n").desc(), F.col("value")], top_n)
+    return ranked.select(
+        "dataset", "column", F.col("rank").cast("int").alias("rank"), "value", "n", pct(F.col("n"), F.col("_rows")).alias("pct"), "n_distinct"
+    )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from liftlens.operators import profile as PR
 from liftlens.operators import schema as SC
 from liftlens.plans.common import reports
+from liftlens.session import new_output_dir
+from liftlens.sources.profile_export import write_profiles
 
 # Fields the service process depends on, for the data-quality check.
 PROCESS_FIELDS = ["StatusFlag_ID", "CreatedAt", "UpdatedAt", "ProblemObservation_ID", "RepairTime", "ReasonNoFollowUpAction"]
@@ -74,3 +76,8 @@ def numeric_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_by_type(spark: SparkSession, data_dir: str, cls: str = SC.NUMERIC, exclude=("StatusFlag_ID",)) -> DataFrame:
     """The report columns of one type class (numeric without the status by default)."""
     return SC.select_by_type(reports(spark, data_dir), cls, exclude)
+
+
+def profile_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile every export of the report table and write the profile tables."""
+    return write_profiles(spark, reports(spark, data_dir), out_dir or new_output_dir(spark, "profiles"))
