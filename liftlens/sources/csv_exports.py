@@ -38,14 +38,15 @@ def guess_separator(header: str, candidates: Sequence[str] = SEPARATORS) -> str:
     return max(counts)[2]
 
 
-def header_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def header_lines(spark: SparkSession, folder: str | list[str], pattern: str = "*.csv") -> DataFrame:
     """``(path, header)``: the first line of every matching file.
 
     Only rows of each file's first split are kept, and the first of them in
     scan order is the header, so no file is gathered into one task.
     """
-    lines = spark.read.option("pathGlobFilter", pattern).text(folder).select(
-        F.col("_metadata.file_path").alias("path"),
+    paths = folder if isinstance(folder, list) else [folder]
+    lines = spark.read.option("pathGlobFilter", pattern).text(paths).select(
+        uri_to_path(F.col("_metadata.file_path")).alias("path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.col("value"),
         F.monotonically_increasing_id().alias("_rid"),
@@ -53,6 +54,11 @@ def header_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
     return lines.where(F.col("_start") == 0).groupBy("path").agg(F.min_by("value", "_rid").alias("header"))
 
 
+def uri_to_path(uri: Column) -> Column:
+    """A readable path from a file URI (Spark lists files percent-encoded); keeps literal ``+``."""
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+
+
 def file_stem(path: Column) -> Column:
     """File name without folder and extension, percent-decoding kept literal ``+``."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
@@ -67,7 +73,7 @@ def null_tokens(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 def read_csv_folder(
     spark: SparkSession,
-    folder: str,
+    folder: str | list[str],
     pattern: str = "*.csv",
     multiline: bool = True,
     hints: Sequence[str] = TIMESTAMP_HINTS,
