@@ -3,7 +3,12 @@
 All of them are built-in regular-expression and array functions, so the
 extraction runs inside whole-stage code generation on the executors. Patterns
 use Java syntax: ``(?d)`` makes only ``\\n`` a line end, as in Python, and
-``(?U)`` gives ``\\s`` Unicode meaning.
+``WS`` spells out Unicode whitespace (as Python's ``\\s`` matches it) without
+the slower Unicode character-class mode.
+
+Regexes over the whole text are meant to be evaluated once per mail (see
+``liftlens.operators.mail.mail_records``, which projects them into columns
+first and parses the short results in a second projection).
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ from liftlens.functions.time import parse_iso_datetime
 
 UNKNOWN_COMPANY = "Unknown"
 UNIT_PATTERN = r"(?i)UP-([0-9]{1,7})"
+# Unicode whitespace, as Python's ``\s`` matches it in text patterns.
+WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 UNIT_SEARCH_CHARS = 3000
 
 # Log-line words and code letters of the three code kinds.
@@ -30,32 +37,29 @@ def normalized_text(text: Column) -> Column:
 
 
 def header_value(text: Column, name: str) -> Column:
-    """Trimmed value of the first line starting with ``name:`` (any case), or NULL.
+    """Trimmed value of the first line starting with ``name:`` (any case); ``''`` if absent.
 
     The whitespace after the colon may span line breaks, so an empty header
     takes the next line's text.
     """
-    pattern = rf"(?imdU)^{name}:\s*(.*)$"
-    found = text.rlike(pattern)
-    return F.when(found, strip_ws(F.regexp_extract(text, pattern, 1)))
+    pattern = rf"(?imd)^{name}:{WS}*(.*)$"
+    return strip_ws(F.regexp_extract(text, pattern, 1))
 
 
-def mail_date(text: Column) -> Column:
-    """The ``Date:`` header as a timestamp when it reads ``yyyy-MM-dd[( |T)HH:mm[:ss]]``."""
-    return parse_iso_datetime(header_value(text, "Date"))
+def mail_date(date_header: Column) -> Column:
+    """The ``Date:`` header value as a timestamp when it reads ``yyyy-MM-dd[( |T)HH:mm[:ss]]``."""
+    return parse_iso_datetime(date_header)
 
 
-def mail_company(text: Column) -> Column:
-    """The ``From:`` header, ``Unknown`` when absent or empty."""
-    v = header_value(text, "From")
-    return F.when(v.isNull() | (v == ""), F.lit(UNKNOWN_COMPANY)).otherwise(v)
+def mail_company(from_header: Column) -> Column:
+    """The ``From:`` header value, ``Unknown`` when absent or empty."""
+    return F.when(from_header.isNull() | (from_header == ""), F.lit(UNKNOWN_COMPANY)).otherwise(from_header)
 
 
 def unit_number(file_name: Column, text: Column) -> Column:
     """Digits of the first ``UP-<1-7 digits>`` in the file name, else in the first 3,000 characters."""
     pool = F.concat_ws("\n", file_name, F.substring(text, 1, UNIT_SEARCH_CHARS))
-    digits = F.regexp_extract(pool, UNIT_PATTERN, 1)
-    return F.when(pool.rlike(UNIT_PATTERN), digits.cast("long"))
+    return F.nullif(F.regexp_extract(pool, UNIT_PATTERN, 1), F.lit("")).cast("long")
 
 
 def _as_codes(numbers: Column, prefix: str, known: Sequence[str] | None) -> Column:
@@ -69,37 +73,38 @@ def _as_codes(numbers: Column, prefix: str, known: Sequence[str] | None) -> Colu
 
 def logged_codes(text: Column, prefix: str, known: Sequence[str] | None) -> Column:
     """Codes of log lines ``<Kind> Identification nr: <n>`` (any case)."""
-    pattern = rf"(?iU){KINDS[prefix]}\s+Identification\s+nr:\s*([0-9]+)"
+    pattern = rf"(?i){KINDS[prefix]}{WS}+Identification{WS}+nr:{WS}*([0-9]+)"
     return _as_codes(F.regexp_extract_all(text, F.lit(pattern), 1), prefix, known)
 
 
 def compact_block(text: Column, prefix: str) -> Column:
-    """The text after the first ``|<prefix>|`` up to the next ``|`` or line end, NULL if absent."""
+    """The text after the first ``|<prefix>|`` up to the next ``|`` or line end; ``''`` if absent."""
     pattern = rf"(?i)\|{prefix}\|([^|\n\r]*)"
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
+    return F.regexp_extract(text, pattern, 1)
+
+
+def block_runs(block: Column) -> Column:
+    """The digit runs of a compact block, in order."""
+    return F.regexp_extract_all(block, F.lit("[0-9]+"), 0)
 
 
-def compact_codes(text: Column, prefix: str, known: Sequence[str] | None) -> Column:
-    """Codes read literally from the compact block: each digit run except ``0`` is a code number."""
-    runs = F.regexp_extract_all(F.coalesce(compact_block(text, prefix), F.lit("")), F.lit("[0-9]+"), 0)
+def compact_codes(runs: Column, prefix: str, known: Sequence[str] | None) -> Column:
+    """Codes read literally from a block's digit runs: each run except ``0`` is a code number."""
     return _as_codes(F.filter(runs, lambda r: r != "0"), prefix, known)
 
 
-def mail_codes(text: Column, prefix: str, known: Sequence[str] | None) -> Column:
+def prefer_logged(logged: Column, compact: Column) -> Column:
     """Logged codes of a kind; when none is valid, the compact-block codes. Never NULL."""
-    logged = logged_codes(text, prefix, known)
-    return F.when(F.size(logged) > 0, logged).otherwise(compact_codes(text, prefix, known))
+    return F.when(F.size(logged) > 0, logged).otherwise(compact)
 
 
-def bitmask_codes(text: Column, prefix: str) -> Column:
-    """Codes of the bits set in the compact block read as a 32-bit mask.
+def bitmask_codes(runs: Column, prefix: str) -> Column:
+    """Codes of the bits set in a compact block read as a 32-bit mask.
 
     Exactly four digit runs ``a b c d`` give ``(a*2^24 + b*2^16 + c*2^8 + d)
     mod 2^32``; code ``prefix + i`` for each set bit i, ascending. NULL
-    without a block or with another number of runs.
+    without a block or with another number of runs (an absent block has none).
     """
-    block = compact_block(text, prefix)
-    runs = F.regexp_extract_all(F.coalesce(block, F.lit("")), F.lit("[0-9]+"), 0)
 
     def part(i: int, bits: int) -> Column:
         v = runs.getItem(i).try_cast("decimal(38,0)")
@@ -108,4 +113,4 @@ def bitmask_codes(text: Column, prefix: str) -> Column:
     mask = F.pmod(part(0, 24) + part(1, 16) + part(2, 8) + part(3, 0), F.lit(2**32).cast("decimal(38,0)")).cast("long")
     bits = F.filter(F.sequence(F.lit(0), F.lit(31)), lambda i: F.getbit(mask, i) == 1)
     codes = F.transform(bits, lambda i: F.concat(F.lit(prefix), i.cast("string")))
-    return F.when(block.isNotNull() & (F.size(runs) == 4), codes)
+    return F.when(F.size(runs) == 4, codes)

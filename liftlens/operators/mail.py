@@ -33,32 +33,59 @@ def known_codes(fault_codes: DataFrame, max_codes: int = MAX_KNOWN_CODES) -> lis
     return [r[0] for r in rows]
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all cores when the scan yields fewer partitions.
+
+    Extraction costs far more CPU than reading; a small table stored as one or
+    two row groups would otherwise keep most cores idle. Large inputs already
+    have more splits than cores and are left as they are (no shuffle).
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def mail_records(mails: DataFrame, known: Sequence[str] | None) -> DataFrame:
     """One record per mail ``(file_name, text)``.
 
     Errors and warnings keep only codes in ``known``; safety codes are not
     checked. Lists are distinct, in first-seen order, and never NULL.
     """
-    text = M.normalized_text(F.col("text"))
     known_e = [c for c in known if c.startswith("E")] if known is not None else None
     known_w = [c for c in known if c.startswith("W")] if known is not None else None
-    norm = mails.select("file_name", text.alias("_t"))
+    checks = {"E": known_e, "W": known_w, "S": None}
+    norm = spread_over_cores(mails).select("file_name", M.normalized_text(F.col("text")).alias("_t"))
     t = F.col("_t")
-    return norm.select(
+    # First projection: every regex over the whole text, once per mail.
+    scanned = norm.select(
         "file_name",
-        M.mail_date(t).alias("date"),
+        M.header_value(t, "Date").alias("_date"),
+        M.header_value(t, "From").alias("_from"),
         M.unit_number(F.col("file_name"), t).alias("up_number"),
-        M.mail_company(t).alias("company"),
-        M.mail_codes(t, "E", known_e).alias("errors"),
-        M.mail_codes(t, "W", known_w).alias("warnings"),
-        M.mail_codes(t, "S", None).alias("safeties"),
+        *[M.logged_codes(t, p, checks[p]).alias(f"_log{p}") for p in checks],
+        *[M.block_runs(M.compact_block(t, p)).alias(f"_runs{p}") for p in checks],
+    )
+    # Second projection: parse the short extracted values.
+    codes = {p: M.prefer_logged(F.col(f"_log{p}"), M.compact_codes(F.col(f"_runs{p}"), p, checks[p])) for p in checks}
+    return scanned.select(
+        "file_name",
+        M.mail_date(F.col("_date")).alias("date"),
+        "up_number",
+        M.mail_company(F.col("_from")).alias("company"),
+        codes["E"].alias("errors"),
+        codes["W"].alias("warnings"),
+        codes["S"].alias("safeties"),
     )
 
 
 def bitmask_records(mails: DataFrame) -> DataFrame:
     """Per mail, the E and W compact blocks read as bit masks of active codes."""
     t = M.normalized_text(F.col("text"))
-    return mails.select("file_name", M.bitmask_codes(t, "E").alias("error_bits"), M.bitmask_codes(t, "W").alias("warning_bits"))
+    runs = spread_over_cores(mails).select("file_name", *[M.block_runs(M.compact_block(t, p)).alias(f"_runs{p}") for p in ("E", "W")])
+    return runs.select(
+        "file_name", M.bitmask_codes(F.col("_runsE"), "E").alias("error_bits"), M.bitmask_codes(F.col("_runsW"), "W").alias("warning_bits")
+    )
 
 
 def valid_mails(records: DataFrame, min_unit: int = 1) -> DataFrame:
