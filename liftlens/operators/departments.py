@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.functions.text import normalize_label, strip_ws
-from liftlens.operators.lookups import broadcast_if, fits_broadcast
 
 # Department of a status that no rule names.
 UNKNOWN_DEPARTMENT = "Onbekend"
@@ -73,8 +72,8 @@ def resolve_aliases(spark: SparkSession, mapping: DataFrame, aliases: Sequence[t
 
 
 def department_map(spark: SparkSession, rules: DataFrame, aliases: Sequence[tuple[str, str]] = DEFAULT_ALIASES) -> DataFrame:
-    """The resolved ``(status_name, department)`` map, marked for broadcast after a size check."""
-    return broadcast_if(resolve_aliases(spark, parse_department_rules(rules), aliases), fits_broadcast(rules))
+    """The resolved ``(status_name, department)`` map."""
+    return resolve_aliases(spark, parse_department_rules(rules), aliases)
 
 
 def assign_department(df: DataFrame, departments: DataFrame, label_col: str = "status_label", out_col: str = "department") -> DataFrame:

@@ -1,6 +1,6 @@
 """Report enrichment: status, lookup titles, and the two many-to-many bridges.
 
-Lookups are small and broadcast after a size check. The bridges are as large
+Lookups are small, so Spark broadcasts them (size-checked by the planner). The bridges are as large
 as the reports, so they are first reduced to one row per report (partial
 aggregation before the shuffle) and then joined on the report id; both bridges
 share one aggregation, so the enrichment adds a single shuffle join.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.operators.lookups import add_title, broadcast_if, clean_lookup, fits_broadcast
+from liftlens.operators.lookups import add_title, clean_lookup
 from liftlens.operators.statuses import decode_status
 
 # Title columns added from lookups: (output column, report id column, lookup name).
@@ -45,11 +45,8 @@ ENRICHED_COLUMNS = [
 
 
 def lookup_dimensions(lookups: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Clean each raw lookup into ``(id, title)``, broadcast-marked after a size check."""
-    out = {}
-    for name, raw in lookups.items():
-        out[name] = broadcast_if(clean_lookup(raw, LOOKUP_ID[name]), fits_broadcast(raw))
-    return out
+    """Clean each raw lookup into ``(id, title)``."""
+    return {name: clean_lookup(raw, LOOKUP_ID[name]) for name, raw in lookups.items()}
 
 
 def add_titles(reports: DataFrame, dims: dict[str, DataFrame], which=TITLE_COLUMNS) -> DataFrame:

@@ -1,4 +1,12 @@
-"""Lookup cleaning and size-checked broadcast joins."""
+"""Lookup cleaning and joins with small dimensions.
+
+Dimensions are joined without broadcast hints: Spark broadcasts a side only
+when its size estimate (the scanned file bytes, carried through filters and
+aggregates) is below ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+execution re-checks the actual size at run time. Beyond the threshold the
+join falls back to a shuffle join, so a lookup that grows never overloads
+executors, and no extra job is spent on counting rows first.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +15,6 @@ from pyspark.sql import functions as F
 
 from liftlens.functions.text import is_blank, strip_ws
 
-# Lookups above this many rows are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
-    """Mark ``df`` for a broadcast join only when its size was checked to be small."""
-    return F.broadcast(df) if small else df
-
-
 def clean_lookup(raw: DataFrame, id_col: str, title_col: str = "Title", order_col: str = "line_no") -> DataFrame:
     """One trimmed title per id: NULL ids and NULL or blank titles are dropped, the
     row with the largest ``order_col`` wins. Returns ``(id, title)``."""
@@ -31,11 +25,6 @@ def clean_lookup(raw: DataFrame, id_col: str, title_col: str = "Title", order_co
     )
 
 
-def lookup_dimension(raw: DataFrame, id_col: str, title_col: str = "Title", order_col: str = "line_no") -> DataFrame:
-    """``clean_lookup`` marked for broadcast after a check of the raw row count."""
-    return broadcast_if(clean_lookup(raw, id_col, title_col, order_col), fits_broadcast(raw))
-
-
 def add_title(df: DataFrame, dim: DataFrame, key: Column | str, out_col: str) -> DataFrame:
     """Left-join one ``(id, title)`` dimension and add its title as ``out_col`` (NULL on a miss)."""
     key_col = F.col(key) if isinstance(key, str) else key

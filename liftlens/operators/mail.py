@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from liftlens.functions import mail as M
 from liftlens.functions.text import pct
 from liftlens.functions.time import month_start, ts_literal
-from liftlens.operators.lookups import broadcast_if, fits_broadcast
 from liftlens.operators.ranking import rank_within
 
 RECORD_COLUMNS = ["file_name", "date", "up_number", "company", "errors", "warnings", "safeties"]
@@ -136,8 +135,8 @@ def _code_rows(valid: DataFrame, kinds: Sequence[str], extra: Sequence[Column] =
 
 
 def titles_dimension(fault_codes: DataFrame) -> DataFrame:
-    """``(code, title)`` of the known codes, broadcast-marked after a size check."""
-    return broadcast_if(fault_codes.select("code", "title"), fits_broadcast(fault_codes))
+    """``(code, title)`` of the known codes."""
+    return fault_codes.select("code", "title")
 
 
 def code_distribution(valid: DataFrame, fault_codes: DataFrame, kinds: Sequence[str] = ("error", "warning", "safety")) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlens.functions.text import MISSING_LABEL, is_blank, key_as_long, strip_ws
-from liftlens.operators.lookups import broadcast_if, fits_broadcast
 
 # Key and label given to a missing status, and prefixes for codes the map lacks.
 UNKNOWN_KEY = "UNKNOWN"
@@ -23,10 +22,10 @@ def status_dimension(status_codes: DataFrame) -> DataFrame:
 
     Fields are trimmed; a row with a NULL or blank field, or a code that is not
     an integer (``41.0`` counts as 41), is dropped on its own; per code the row
-    with the largest ``line_no`` wins. Marked for broadcast after a size check.
+    with the largest ``line_no`` wins.
     """
     code = key_as_long(F.col("code"))
-    cleaned = (
+    return (
         status_codes.where(~is_blank(F.col("code")) & ~is_blank(F.col("key")) & ~is_blank(F.col("label")))
         .select(code.alias("code"), strip_ws(F.col("key")).alias("key"), strip_ws(F.col("label")).alias("label"), "line_no")
         .where(F.col("code").isNotNull())
@@ -34,7 +33,6 @@ def status_dimension(status_codes: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("key", "label"), F.col("line_no")).alias("kl"))
         .select("code", F.col("kl.key").alias("key"), F.col("kl.label").alias("label"))
     )
-    return broadcast_if(cleaned, fits_broadcast(status_codes))
 
 
 def decode_status(
@@ -48,8 +46,8 @@ def decode_status(
     """Add the status key and label of each row's raw status code.
 
     A NULL status gives ``UNKNOWN`` and ``<NA>``; a code ``c`` missing from the
-    map gives ``STATUS_c`` and ``status_c``. A broadcast hash join with the
-    (size-checked) dimension, so the fact side is never shuffled.
+    map gives ``STATUS_c`` and ``status_c``. The dimension is small, so Spark
+    plans a broadcast hash join and the fact side is never shuffled.
     """
     d = dim.select(F.col("code").alias("__code"), F.col("key").alias("__key"), F.col("label").alias("__label"))
     s = F.col(status_col)
