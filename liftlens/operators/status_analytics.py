@@ -24,6 +24,9 @@ UPDATED = "UpdatedAt"
 
 # Relative rank error of the approximate percentiles (1 / accuracy of percentile_approx).
 APPROX_ACCURACY = 10_000
+# In approximate mode, groups up to this size are still computed exactly (their
+# values fit comfortably in one task); larger groups use percentile_approx.
+EXACT_GROUP_LIMIT = 10_000
 MAX_PIVOT_LABELS = 10_000
 
 
@@ -147,9 +150,7 @@ def _summarise(rows: DataFrame, group_cols: list[str], value: str, approx: bool,
     """n, mean, median and p90 of ``value`` per group (exact by default)."""
     basic = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean_days"))
     if approx:
-        q = rows.groupBy(*group_cols).agg(
-            F.percentile_approx(value, [0.5, 0.9], APPROX_ACCURACY).alias("_q")
-        ).select(*group_cols, F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"))
+        q = _bounded_approx_quantiles(rows, group_cols, value, basic)
     else:
         q = exact_quantiles(rows, group_cols, value, {"median_days": 0.5, "p90_days": 0.9})
     out = basic.join(q, group_cols, "left")
@@ -159,6 +160,31 @@ def _summarise(rows: DataFrame, group_cols: list[str], value: str, approx: bool,
     return out.select(*group_cols, "n", *stats)
 
 
+def _bounded_approx_quantiles(rows: DataFrame, group_cols: list[str], value: str, sizes: DataFrame) -> DataFrame:
+    """Median and p90 per group as values of the group, at a rank close to p * (n - 1).
+
+    Groups of at most ``EXACT_GROUP_LIMIT`` rows take the element nearest to
+    that rank from their sorted values (bounded per group); larger groups use
+    ``percentile_approx``, whose element at rank ceil(p * n) plus a rank error
+    below n / 10,000 is well within 1% of n. Each group's size comes from
+    ``sizes`` (one row per group, joined back).
+    """
+    tagged = rows.join(sizes.select(*group_cols, F.col("n").alias("_n")), group_cols)
+
+    def nearest(p: float) -> F.Column:
+        idx = (F.rint(F.lit(p) * (F.col("_n") - 1)) + 1).cast("int")
+        return F.element_at(F.array_sort(F.collect_list(value)), F.min(idx))
+
+    small = tagged.where(F.col("_n") <= EXACT_GROUP_LIMIT).groupBy(*group_cols).agg(
+        F.array(nearest(0.5), nearest(0.9)).alias("_q")
+    )
+    large = tagged.where(F.col("_n") > EXACT_GROUP_LIMIT).groupBy(*group_cols).agg(
+        F.percentile_approx(value, [0.5, 0.9], APPROX_ACCURACY).cast("array<double>").alias("_q")
+    )
+    both = small.unionByName(large)
+    return both.select(*group_cols, F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"))
+
+
 def status_age(reports: DataFrame, dim: DataFrame, as_of: dt.datetime, approx: bool = False) -> DataFrame:
     """Days since the last update of unfinished reports, per status label.
 
