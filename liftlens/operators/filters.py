@@ -16,12 +16,14 @@ from liftlens.operators.statuses import decode_status
 
 def in_range(c: Column, lo=None, hi=None) -> Column:
     """Inclusive range test with optional bounds; NULL never passes a set bound."""
-    cond = F.lit(True)
+    parts = []
     if lo is not None:
-        cond = cond & (c >= (ts_literal(lo) if isinstance(lo, dt.datetime) else F.lit(lo)))
+        parts.append(c >= (ts_literal(lo) if isinstance(lo, dt.datetime) else F.lit(lo)))
     if hi is not None:
-        cond = cond & (c <= (ts_literal(hi) if isinstance(hi, dt.datetime) else F.lit(hi)))
-    return cond
+        parts.append(c <= (ts_literal(hi) if isinstance(hi, dt.datetime) else F.lit(hi)))
+    if not parts:
+        return F.lit(True)
+    return parts[0] & parts[1] if len(parts) == 2 else parts[0]
 
 
 def date_bound(day: dt.date | dt.datetime | None, end_of_day: bool = False) -> dt.datetime | None:
@@ -62,23 +64,28 @@ class ReportFilter:
     label_col: str = "status_label"
 
     def predicate(self, columns: Sequence[str]) -> Column:
+        """The form as one conjunction; each part stays a separate conjunct so that
+        Catalyst can push the ones on raw columns into the scan (NULL drops a row)."""
         present = set(columns)
-        cond = F.lit(True)
+        parts: list[Column] = []
         if self.sources and self.source_col in present:
-            cond = cond & F.col(self.source_col).isin(list(self.sources))
+            parts.append(F.col(self.source_col).isin(list(self.sources)))
         if self.status_labels and self.label_col in present:
-            cond = cond & F.col(self.label_col).isin(list(self.status_labels))
+            parts.append(F.col(self.label_col).isin(list(self.status_labels)))
         for col, vals in self.values.items():
             if vals and col in present:
-                cond = cond & F.col(col).isin(list(vals))
+                parts.append(F.col(col).isin(list(vals)))
         for col, (lo, hi) in self.ranges.items():
             if col in present and (lo is not None or hi is not None):
-                cond = cond & in_range(F.col(col), lo, hi)
+                parts.append(in_range(F.col(col), lo, hi))
         for col, q in self.text.items():
             q = (q or "").strip()
             if q and col in present:
-                cond = cond & text_match(F.col(col), q)
-        return F.coalesce(cond, F.lit(False))
+                parts.append(text_match(F.col(col), q))
+        cond = F.lit(True)
+        for part in parts:
+            cond = cond & part
+        return cond
 
     def needs_labels(self) -> bool:
         return bool(self.status_labels)

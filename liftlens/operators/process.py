@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from liftlens.functions.text import MISSING_LABEL, is_blank, or_missing, strip_ws
 from liftlens.functions.time import elapsed_days, ts_literal
+from liftlens.operators.combine import one_row
 from liftlens.operators.enrich import add_titles
 from liftlens.operators.ranking import exact_quantiles, rank_within, top_k
 from liftlens.operators.statuses import decode_status, is_wip
@@ -53,10 +54,10 @@ def wip_kpis(reports: DataFrame, dim: DataFrame, as_of: dt.datetime, old_after_d
     old = wip & F.coalesce(elapsed_days(F.col(CREATED), ts_literal(as_of)) > old_after_days, F.lit(False))
     counts = decoded.agg(
         F.count(F.lit(1)).alias("total"), F.count_if(wip).alias("wip"), F.count_if(old).alias("old_wip")
-    ).withColumn("_g", F.lit(0))
-    leads = reports.select(elapsed_days(F.col(CREATED), F.col(UPDATED)).alias("lead")).withColumn("_g", F.lit(0))
-    med = exact_quantiles(leads, ["_g"], "lead", {"median_lead_days": 0.5})
-    return counts.join(med, "_g", "left").select("total", "wip", "old_wip", "median_lead_days")
+    )
+    leads = reports.select(elapsed_days(F.col(CREATED), F.col(UPDATED)).alias("lead"))
+    med = exact_quantiles(leads, [], "lead", {"median_lead_days": 0.5})
+    return one_row(counts, med).select("total", "wip", "old_wip", "median_lead_days")
 
 
 def warranty_match(fields: Sequence[str] = WARRANTY_FIELDS, pattern: str = WARRANTY_PATTERN) -> Column:
@@ -95,11 +96,8 @@ def distinct_assets(reports: DataFrame, asset_links: DataFrame, group_col: str |
     locs = reports.where(F.col("Location_ID").isNotNull()).select(*g, F.lit(2).alias("kind"), F.col("Location_ID").cast("string").alias("v"))
     both = linked.unionByName(locs).distinct()
     agg = both.groupBy(*g).agg(F.count_if(F.col("kind") == 1).alias("a"), F.count_if(F.col("kind") == 2).alias("b"))
-    res = agg.select(*g, F.when(F.col("a") > 0, F.col("a")).otherwise(F.col("b")).alias("assets"))
-    if group_col:
-        return res
-    base = reports.sparkSession.range(1).select(F.lit(0).alias("_g"))
-    return base.join(res.withColumn("_g", F.lit(0)), "_g", "left").select(F.coalesce("assets", F.lit(0)).cast("long").alias("assets"))
+    # Without groups the aggregate is global: exactly one row, 0 when there is no id at all.
+    return agg.select(*g, F.when(F.col("a") > 0, F.col("a")).otherwise(F.col("b")).cast("long").alias("assets"))
 
 
 def problem_counts(reports: DataFrame, observations: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -124,10 +122,8 @@ def top_problem_text(reports: DataFrame, observations: DataFrame, top_n: int = 3
     agg = ranked.groupBy(*g).agg(F.array_join(F.transform(items, lambda x: x["item"]), " | ").alias("top_problems"))
     if group_col:
         return agg
-    base = reports.sparkSession.range(1).select(F.lit(0).alias("_g"))
-    return base.join(agg.withColumn("_g", F.lit(0)), "_g", "left").select(
-        F.coalesce(F.nullif(F.col("top_problems"), F.lit("")), F.lit("-")).alias("top_problems")
-    )
+    # A global aggregate always yields one row; no title gives an empty text, shown as "-".
+    return agg.select(F.coalesce(F.nullif(F.col("top_problems"), F.lit("")), F.lit("-")).alias("top_problems"))
 
 
 def top_problems_per_status(reports: DataFrame, dim: DataFrame, observations: DataFrame, k: int = 5) -> DataFrame:
@@ -199,13 +195,15 @@ def yearly_scorecard(
         F.max(F.when(F.col("_year") == target_year, F.col("v"))).alias("target_year"),
     )
     assets_target = distinct_assets(in_years.where(F.col("_year") == target_year), asset_links)
-    assets_all = distinct_assets(reports, asset_links)
-    target = assets_target.withColumn("_k", F.lit("reports")).join(
-        assets_all.withColumnRenamed("assets", "all_assets").withColumn("_k", F.lit("reports")), "_k"
-    ).select(F.col("_k").alias("metric"), F.when(F.col("assets") > 0, F.col("assets")).otherwise(F.col("all_assets")).cast("string").alias("target"))
-    return (
-        wide.join(target, "metric", "left")
-        .select("ord", "metric", "previous", "target_year", F.coalesce(F.col("target"), F.lit("-")).alias("target"))
-        .orderBy("ord")
-        .drop("ord")
+    assets_all = distinct_assets(reports, asset_links).withColumnRenamed("assets", "all_assets")
+    both = one_row(assets_target, assets_all)
+    target = both.select(
+        F.lit(0).alias("ord"),
+        F.lit(SCORECARD_METRICS[0]).alias("metric"),
+        F.when(F.col("assets") > 0, F.col("assets")).otherwise(F.col("all_assets")).cast("string").alias("target"),
+    )
+    # Attach the target to its metric row by union and aggregation (no join on a constant).
+    rows = wide.unionByName(target, allowMissingColumns=True).groupBy("ord", "metric").agg(
+        F.max("previous").alias("previous"), F.max("target_year").alias("target_year"), F.max("target").alias("target")
     )
+    return rows.select("ord", "metric", "previous", "target_year", F.coalesce(F.col("target"), F.lit("-")).alias("target")).orderBy("ord").drop("ord")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from liftlens.functions.text import round_half_even
 from liftlens.functions.time import elapsed_days, month_start, ts_literal
+from liftlens.operators.combine import one_row
 from liftlens.operators.departments import assign_department
 from liftlens.operators.ranking import exact_quantiles
 from liftlens.operators.statuses import decode_status, is_final, is_unfinished
@@ -217,14 +218,33 @@ def lead_time_stats(reports: DataFrame, dim: DataFrame, approx: bool = False) ->
 
     With no rows n is 0 and the statistics NULL.
     """
-    rows = lead_time_rows(reports, dim).withColumn("_g", F.lit(0))
-    stats = _summarise(rows, ["_g"], "lead", approx, None)
-    base = reports.sparkSession.range(1).select(F.lit(0).alias("_g"))
-    return base.join(stats, "_g", "left").select(
+    rows = lead_time_rows(reports, dim)
+    basic = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("lead").alias("mean_days"))
+    q = _single_group_approx(rows, "lead") if approx else exact_quantiles(rows, [], "lead", {"median_days": 0.5, "p90_days": 0.9})
+    return one_row(basic, q).select(
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean_days", "median_days", "p90_days"
     )
 
 
+def _single_group_approx(rows: DataFrame, value: str) -> DataFrame:
+    """Median and p90 of all rows as values near rank p * (n - 1) (see ``_bounded_approx_quantiles``).
+
+    The row count (one number) decides between the exact nearest-rank element
+    and ``percentile_approx``.
+    """
+    n = rows.count()
+    if n == 0:
+        return rows.sparkSession.createDataFrame([], "median_days double, p90_days double")
+    if n <= EXACT_GROUP_LIMIT:
+        values = F.array_sort(F.collect_list(value))
+        return rows.agg(
+            F.element_at(values, int(round(0.5 * (n - 1))) + 1).alias("median_days"),
+            F.element_at(values, int(round(0.9 * (n - 1))) + 1).alias("p90_days"),
+        )
+    q = rows.agg(F.percentile_approx(value, [0.5, 0.9], APPROX_ACCURACY).cast("array<double>").alias("_q"))
+    return q.select(F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"))
+
+
 def lead_time_histogram(reports: DataFrame, dim: DataFrame) -> DataFrame:
     """Lead times rounded half to even to 0.1 day, counted per value."""
     return (
