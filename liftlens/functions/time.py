@@ -15,6 +15,20 @@ def month_start(c: Column) -> Column:
     return F.trunc(F.to_date(c), "month")
 
 
+def to_timestamp_or_null(c: Column, fmt: str | None = None) -> Column:
+    """A naive timestamp from a timestamp, date or text column; NULL when text does not parse."""
+    if fmt is None:
+        return F.coalesce(c.try_cast("timestamp_ntz"), F.try_to_timestamp(c.cast("string")).cast("timestamp_ntz"))
+    return F.try_to_timestamp(c.cast("string"), F.lit(fmt)).cast("timestamp_ntz")
+
+
+def calendar_columns(df, col: str, prefix: str | None = None):
+    """Coerce ``col`` to a timestamp (NULL on failure) and add its month start and year."""
+    p = prefix or col
+    ts = to_timestamp_or_null(F.col(col))
+    return df.withColumns({col: ts}).withColumns({f"{p}_month": month_start(F.col(col)), f"{p}_year": F.year(F.col(col))})
+
+
 def elapsed_days(start: Column, end: Column) -> Column:
     """Signed fractional days from ``start`` to ``end``, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(_MICROS_PER_DAY)

@@ -52,7 +52,9 @@ class ReportFilter:
 
     Value filters keep rows whose value is in the list (an empty list keeps all);
     ranges are inclusive and drop NULLs once set; text queries are regular
-    expressions, trimmed, blank ones ignored, all combined with AND.
+    expressions, trimmed, blank ones ignored, all combined with AND. For the
+    status labels ``None`` keeps all rows and an empty list keeps all as well,
+    unless ``empty_labels_select_none`` is set (the status dashboard's rule).
     """
 
     sources: Sequence[str] | None = None
@@ -62,6 +64,7 @@ class ReportFilter:
     text: Mapping[str, str] = field(default_factory=dict)
     source_col: str = "source_file"
     label_col: str = "status_label"
+    empty_labels_select_none: bool = False
 
     def predicate(self, columns: Sequence[str]) -> Column:
         """The form as one conjunction; each part stays a separate conjunct so that
@@ -70,8 +73,11 @@ class ReportFilter:
         parts: list[Column] = []
         if self.sources and self.source_col in present:
             parts.append(F.col(self.source_col).isin(list(self.sources)))
-        if self.status_labels and self.label_col in present:
-            parts.append(F.col(self.label_col).isin(list(self.status_labels)))
+        if self.status_labels is not None and self.label_col in present:
+            if self.status_labels:
+                parts.append(F.col(self.label_col).isin(list(self.status_labels)))
+            elif self.empty_labels_select_none:
+                parts.append(F.lit(False))
         for col, vals in self.values.items():
             if vals and col in present:
                 parts.append(F.col(col).isin(list(vals)))
@@ -88,7 +94,7 @@ class ReportFilter:
         return cond
 
     def needs_labels(self) -> bool:
-        return bool(self.status_labels)
+        return bool(self.status_labels) or (self.status_labels is not None and self.empty_labels_select_none)
 
 
 def apply_report_filter(reports: DataFrame, flt: ReportFilter, status_dim: DataFrame | None = None) -> DataFrame:
@@ -105,6 +111,30 @@ def apply_report_filter(reports: DataFrame, flt: ReportFilter, status_dim: DataF
     return reports.where(flt.predicate(reports.columns))
 
 
+def with_data_bounds(form: ReportFilter, reports: DataFrame, columns=("RepairTime", "CreatedAt", "UpdatedAt")) -> ReportFilter:
+    """The form with every unset range replaced by the column's own minimum and maximum.
+
+    This reproduces a filter form whose range widgets start at the data's
+    bounds: rows with NULL in those columns then drop out. Date bounds become
+    midnights (the upper one at the start of its day). A repair range whose
+    bounds are equal is left unset.
+    """
+    present = [c for c in columns if c in reports.columns and c not in form.ranges]
+    if not present:
+        return form
+    row = reports.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(present)], *[F.max(c).alias(f"hi{i}") for i, c in enumerate(present)]).first()
+    ranges = dict(form.ranges)
+    for i, c in enumerate(present):
+        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+        if lo is None:
+            continue
+        if isinstance(lo, dt.datetime):
+            ranges[c] = (date_bound(lo), date_bound(hi))
+        elif lo != hi:
+            ranges[c] = (lo, hi)
+    return ReportFilter(**{**form.__dict__, "ranges": ranges})
+
+
 def filter_facets(
     reports: DataFrame,
     status_dim: DataFrame | None,

@@ -171,9 +171,12 @@ def code_trend(valid: DataFrame, kinds: Sequence[str] = ("error", "warning")) ->
     return rows.groupBy("month", "kind", "code").agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_code_trend(valid: DataFrame, kinds: Sequence[str] = ("error", "warning"), k: int = 8) -> DataFrame:
+def top_code_trend(valid: DataFrame, kinds: Sequence[str] = ("error", "warning"), k: int = 8, dense: bool = True) -> DataFrame:
     """Monthly mails of the ``k`` most mentioned codes per kind, 0 for months without them.
 
+    With ``dense=False`` (the on-screen form, usually ``k=5``) only the months in
+    which a code occurs are listed.
+
     The top codes (at most ``k`` per kind) become one conditional count each in
     a single monthly aggregation, so every month with a valid mail appears
     without a Cartesian grid.
@@ -187,7 +190,8 @@ def top_code_trend(valid: DataFrame, kinds: Sequence[str] = ("error", "warning")
         *[F.count_if(F.array_contains(F.col(KIND_LISTS[r["kind"]]), r["code"])).alias(f"c{i}") for i, r in enumerate(top)]
     )
     cells = F.array(*[F.struct(F.lit(r["kind"]).alias("kind"), F.lit(r["code"]).alias("code"), F.col(f"c{i}").alias("n")) for i, r in enumerate(top)])
-    return monthly.select("month", F.inline(cells)).select("month", "kind", "code", F.col("n").cast("long").alias("n"))
+    out = monthly.select("month", F.inline(cells)).select("month", "kind", "code", F.col("n").cast("long").alias("n"))
+    return out if dense else out.where(F.col("n") > 0)
 
 
 def mail_flag_trend(valid: DataFrame) -> DataFrame:

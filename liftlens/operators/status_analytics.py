@@ -254,16 +254,24 @@ def lead_time_histogram(reports: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def per_asset_rates(reports: DataFrame, asset_col: str = "Location_ID", error_col: str = "ErrorCode") -> DataFrame:
+# Error-code column of a report export: the first of these names that exists.
+ERROR_COLUMNS = ("ErrorCode", "Error_Code", "ErrorCode_ID", "ErrorCodeId", "FaultCode", "Fault_Code")
+
+
+def per_asset_rates(reports: DataFrame, asset_col: str = "Location_ID", error_col: str | None = None) -> DataFrame:
     """Distinct assets, and reports and error codes per asset.
 
+    The error column is ``error_col`` or the first of ``ERROR_COLUMNS`` present;
+    without one the error rate is NULL.
+
     Rates are NULL without assets; the error rate is also NULL when no row has
     an error code. ``count_distinct`` deduplicates map-side, so a hot asset id
     is not gathered into one task.
     """
+    err = error_col or next((c for c in ERROR_COLUMNS if c in reports.columns), None)
     agg = reports.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.col(error_col)).alias("errors"),
+        (F.count(F.col(err)) if err else F.lit(0).cast("long")).alias("errors"),
         F.count_distinct(F.col(asset_col)).alias("assets"),
     )
     assets = F.col("assets")
