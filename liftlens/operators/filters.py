@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.functions.text import strip_ws
 from liftlens.functions.time import format_ts, ts_literal
 from liftlens.operators.statuses import decode_status
 
