@@ -2,12 +2,13 @@
 
 Exact percentiles with Spark's ``percentile`` aggregate hold every distinct
 value of a group in one task's memory, which fails when one group holds a large
-share of the rows. Here values are instead range-partitioned and sorted across
-the cluster; each partition numbers its rows locally, the partition sizes (one
-row per partition) give offsets, and the few rows at the wanted ranks are then
-picked out with a join. No step gathers a group into one task. The sorted
-rows are written once as a checkpoint in the shared folder, which both fixes
-the range partitions for all later reads and survives executor loss.
+share of the rows. ``exact_quantiles`` instead brackets each wanted rank with
+an approximate sketch and counts only the values inside the bracket (two
+aggregate passes, no sort). ``global_positions`` numbers rows in a total order
+with a distributed range sort: each partition numbers its rows locally and
+the partition sizes (one row per partition) give offsets; the sorted rows are
+written once as a checkpoint in the shared folder, which both fixes the range
+partitions for all later reads and survives executor loss.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from liftlens.session import reliable_checkpoint
 
 POSITION = "_pos"
+# Rank accuracy of the sketch that brackets each wanted rank (rank error <= n / accuracy).
+SKETCH_ACCURACY = 1_000_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the lower 33 bits
 
 
@@ -63,6 +66,7 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value: Column | str,
     probs: Mapping[str, float],
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Per group, the p-quantiles of the non-null values, linearly interpolated.
 
@@ -70,6 +74,104 @@ def exact_quantiles(
     sorted values, interpolated between its two neighbours (numpy's default).
     Returns ``group_cols`` plus one double column per name in ``probs``; groups
     without values are absent.
+
+    Two passes, no sort of the data:
+
+    1. one aggregate gives each group's size and ``percentile_approx`` values
+       just below and above every wanted rank (rank error at most n/accuracy);
+    2. a second aggregate counts, per group and wanted rank, the values below
+       that window and each distinct value inside it (combined map-side).
+
+    The exact elements are then read from the cumulative counts of the few
+    window rows. Groups of at most ``accuracy`` values use their whole range as
+    the window. A window that misses its rank (not expected) is recomputed
+    with the sort-based ``exact_quantiles_by_sort`` for that group.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    groups = list(group_cols)
+    vals = df.select(*[F.col(g) for g in groups], v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    names = list(probs)
+    delta = 3.0 / accuracy
+    qs = []
+    for p in probs.values():
+        qs += [max(0.0, p - delta), min(1.0, p + delta)]
+    stats = vals.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", qs, accuracy).alias("_b")
+    )
+    small = F.col("_n") <= accuracy
+    wanted = []
+    for i, (name, p) in enumerate(probs.items()):
+        rank = F.lit(float(p)) * (F.col("_n") - 1)
+        wanted.append(
+            F.struct(
+                F.lit(name).alias("name"),
+                F.floor(rank).alias("rf"),
+                F.ceil(rank).alias("rc"),
+                (rank - F.floor(rank)).alias("frac"),
+                F.when(small, F.lit(float("-inf"))).otherwise(F.col("_b")[2 * i]).alias("lo"),
+                F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[2 * i + 1]).alias("hi"),
+            )
+        )
+    targets = stats.select(*groups, F.explode(F.array(*wanted)).alias("t")).select(*groups, "t.*")
+    if groups:
+        joined = vals.join(targets, groups)
+    else:
+        # One row of bounds: apply it as literals instead of joining on a constant.
+        rows = stats.where(F.col("_n") > 0).select(F.explode(F.array(*wanted)).alias("t")).select("t.*").collect()
+        if not rows:
+            return df.sparkSession.createDataFrame([], ", ".join(f"{n} double" for n in names))
+        parts = [
+            vals.where(F.col("_v") <= F.lit(r["hi"])).select(
+                F.lit(r["name"]).alias("name"), F.lit(r["rf"]).alias("rf"), F.lit(r["rc"]).alias("rc"),
+                F.lit(r["frac"]).alias("frac"), F.lit(r["lo"]).alias("lo"), F.lit(r["hi"]).alias("hi"), "_v",
+            )
+            for r in rows
+        ]
+        joined = parts[0]
+        for part in parts[1:]:
+            joined = joined.unionByName(part)
+    keys = [*groups, "name", "rf", "rc", "frac"]
+    # Values below the window collapse into one NULL bucket; values above it drop out.
+    window_counts = (
+        joined.where(F.col("_v") <= F.col("hi"))
+        .select(*keys, F.when(F.col("_v") < F.col("lo"), F.lit(None)).otherwise(F.col("_v")).alias("_w"))
+        .groupBy(*keys, "_w")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy(*groups, "name").orderBy(F.col("_w").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    cum = window_counts.withColumn("_cum", F.sum("_c").over(w))
+    picked = cum.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("_w").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
+        F.sum("_c").alias("_upto_hi"),
+        F.min(F.when(F.col("_w").isNotNull() & (F.col("_cum") > F.col("rf")), F.col("_w"))).alias("_vf"),
+        F.min(F.when(F.col("_w").isNotNull() & (F.col("_cum") > F.col("rc")), F.col("_w"))).alias("_vc"),
+    )
+    ok = (F.col("_below") <= F.col("rf")) & (F.col("_upto_hi") > F.col("rc"))
+    solved = picked.select(
+        *groups, "name", F.when(ok, F.col("_vf") + (F.col("_vc") - F.col("_vf")) * F.col("frac")).alias("_q"), ok.alias("_ok")
+    )
+    out = solved.groupBy(*groups).agg(
+        *[F.max(F.when(F.col("name") == n, F.col("_q"))).alias(n) for n in names],
+        F.min(F.col("_ok").cast("int")).alias("_all_ok"),
+    )
+    out = reliable_checkpoint(out)
+    if out.where(F.col("_all_ok") == 0).isEmpty():
+        return out.drop("_all_ok")
+    missed = out.where(F.col("_all_ok") == 0).select(*groups)
+    redo_input = vals.join(missed, groups, "left_semi") if groups else vals
+    redo = exact_quantiles_by_sort(redo_input, groups, "_v", probs)
+    return out.where(F.col("_all_ok") == 1).drop("_all_ok").unionByName(redo)
+
+
+def exact_quantiles_by_sort(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value: Column | str,
+    probs: Mapping[str, float],
+) -> DataFrame:
+    """``exact_quantiles`` by a distributed sort: every value gets its global
+    position (see ``global_positions``) and the rows at the wanted positions are
+    picked out with a join. Costs a full sort; used as the fallback.
     """
     v = F.col(value) if isinstance(value, str) else value
     groups = list(group_cols) or ["_all"]
