@@ -107,23 +107,36 @@ def problem_counts(reports: DataFrame, observations: DataFrame, group_cols: Sequ
     return titled.groupBy(*group_cols, "problem_category_title").agg(F.sum("n").alias("n"))
 
 
-def top_problem_text(reports: DataFrame, observations: DataFrame, top_n: int = 3, group_col: str | None = None) -> DataFrame:
-    """The ``top_n`` most frequent problem titles as ``title (count)`` joined by `` | ``.
+def top_problem_texts(reports: DataFrame, observations: DataFrame, sizes: Sequence[int], group_col: str | None = None) -> DataFrame:
+    """``top_<n>`` columns: for each n in ``sizes``, the n most frequent problem
+    titles as ``title (count)`` joined by `` | `` (``-`` when there is none).
 
     Titles are trimmed; NULL, blank and ``<NA>`` are left out; ties go to the
-    title first in code-point order; ``-`` when there is none.
+    title first in code-point order. One ranking serves every size.
     """
     g = [group_col] if group_col else []
     counts = problem_counts(reports, observations, g)
     t = strip_ws(F.col("problem_category_title"))
     counts = counts.where(~is_blank(F.col("problem_category_title")) & (t != MISSING_LABEL)).groupBy(*g, t.alias("title")).agg(F.sum("n").alias("n"))
-    ranked = rank_within(counts, g, [F.col("n").desc(), F.col("title")], top_n)
+    ranked = rank_within(counts, g, [F.col("n").desc(), F.col("title")], max(sizes))
     items = F.array_sort(F.collect_list(F.struct(F.col("rank"), F.format_string("%s (%d)", F.col("title"), F.col("n")).alias("item"))))
-    agg = ranked.groupBy(*g).agg(F.array_join(F.transform(items, lambda x: x["item"]), " | ").alias("top_problems"))
-    if group_col:
-        return agg
+    agg = ranked.groupBy(*g).agg(items.alias("_items"))
     # A global aggregate always yields one row; no title gives an empty text, shown as "-".
-    return agg.select(F.coalesce(F.nullif(F.col("top_problems"), F.lit("")), F.lit("-")).alias("top_problems"))
+    texts = {
+        f"top_{n}": F.coalesce(F.nullif(F.array_join(F.transform(F.slice(F.col("_items"), 1, n), lambda x: x["item"]), " | "), F.lit("")), F.lit("-"))
+        for n in sizes
+    }
+    return agg.select(*g, *[c.alias(name) for name, c in texts.items()])
+
+
+def top_problem_text(reports: DataFrame, observations: DataFrame, top_n: int = 3, group_col: str | None = None) -> DataFrame:
+    """The ``top_n`` most frequent problem titles as ``title (count)`` joined by `` | ``.
+
+    Titles are trimmed; NULL, blank and ``<NA>`` are left out; ties go to the
+    title first in code-point order; ``-`` when there is none.
+    """
+    g = [group_col] if group_col else []
+    return top_problem_texts(reports, observations, [top_n], group_col).select(*g, F.col(f"top_{top_n}").alias("top_problems"))
 
 
 def top_problems_per_status(reports: DataFrame, dim: DataFrame, observations: DataFrame, k: int = 5) -> DataFrame:
@@ -177,10 +190,11 @@ def yearly_scorecard(
         F.count_if(is_wip(F.col("status_label"))).alias("open"),
         F.count_if(warranty_match()).alias("warranty_cases"),
     ).withColumn("closed", F.col("reports") - F.col("open"))
-    top1 = top_problem_text(in_years, observations, 1, "_year").withColumnRenamed("top_problems", "top_cause")
-    top3 = top_problem_text(in_years, observations, 3, "_year").withColumnRenamed("top_problems", "top_3_causes")
+    tops = top_problem_texts(in_years, observations, [1, 3], "_year").select(
+        "_year", F.col("top_1").alias("top_cause"), F.col("top_3").alias("top_3_causes")
+    )
     base = spark.createDataFrame([(y,) for y in years], "_year int")
-    full = base.join(per_year, "_year", "left").join(top1, "_year", "left").join(top3, "_year", "left")
+    full = base.join(per_year, "_year", "left").join(tops, "_year", "left")
     text = full.select(
         "_year",
         *[F.coalesce(F.col(m), F.lit(0)).cast("string").alias(m) for m in ("reports", "open", "closed", "warranty_cases")],
