@@ -47,7 +47,7 @@ def wip_kpis(reports: DataFrame, dim: DataFrame, as_of: dt.datetime, old_after_d
 
     Old: created more than ``old_after_days`` before ``as_of``. The median lead
     time covers all rows with both timestamps, negative leads included, and is
-    computed exactly with a distributed sort.
+    exact (see ``exact_quantiles``).
     """
     decoded = decode_status(reports.select(STATUS, CREATED, UPDATED), dim)
     wip = is_wip(F.col("status_label"))
@@ -80,6 +80,23 @@ def asset_tokens(ids_text: Column) -> Column:
     return F.filter(tokens, lambda t: (t != "") & ~F.lower(t).isin(list(NO_ID_TOKENS)))
 
 
+def distinct_asset_tokens(enriched: DataFrame, ids_col: str = "chairlift_ids", fallback_col: str = "Location_ID") -> DataFrame:
+    """Distinct stairlifts from a comma-separated id column (one row).
+
+    Tokens are trimmed; blanks and ``nan``, ``none``, ``<na>`` (any case) are
+    not ids. Without any token the distinct non-null ``fallback_col`` values
+    count, and 0 when those are absent too. Tokens are exploded and
+    deduplicated map-side, so a frequent id costs one row per partition.
+    """
+    tokens = enriched.select(F.lit(1).alias("kind"), F.explode(asset_tokens(F.col(ids_col))).alias("v"))
+    parts = [tokens]
+    if fallback_col in enriched.columns:
+        parts.append(enriched.where(F.col(fallback_col).isNotNull()).select(F.lit(2).alias("kind"), F.col(fallback_col).cast("string").alias("v")))
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    agg = both.distinct().agg(F.count_if(F.col("kind") == 1).alias("a"), F.count_if(F.col("kind") == 2).alias("b"))
+    return agg.select(F.when(F.col("a") > 0, F.col("a")).otherwise(F.col("b")).cast("long").alias("assets"))
+
+
 def distinct_assets(reports: DataFrame, asset_links: DataFrame, group_col: str | None = None) -> DataFrame:
     """Distinct stairlifts that the reports concern, optionally per group.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from liftlens.functions.time import calendar_columns
 from liftlens.operators.filters import ReportFilter, apply_report_filter, with_data_bounds
+from liftlens.operators.process import distinct_asset_tokens
+from liftlens.plans import enrichment, process
 from liftlens.operators.schema import union_with_source
 from liftlens.sources.catalog import folder_catalog
 
@@ -65,3 +67,14 @@ def test_data_bounds_and_empty_label_selection(spark, data_root):
     none = ReportFilter(status_labels=[], empty_labels_select_none=True)
     assert apply_report_filter(r, none, dim).count() == 0
     assert apply_report_filter(r, ReportFilter(status_labels=[]), dim).count() == r.count()
+
+
+def test_distinct_asset_tokens_match_linked_count(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    by_tokens = distinct_asset_tokens(enrichment.report_enrichment(spark, d)).first()["assets"]
+    assert by_tokens == process.distinct_assets(spark, d).first()["assets"]
+    # Made-up id lists: blanks and no-id tokens are not stairlifts.
+    df = spark.createDataFrame([("1, 2", 5), ("2,nan", 5), ("  ", None), (None, 6)], "chairlift_ids string, Location_ID long")
+    assert distinct_asset_tokens(df).first()["assets"] == 2
+    none = spark.createDataFrame([(" , NONE", 5), (None, 6)], "chairlift_ids string, Location_ID long")
+    assert distinct_asset_tokens(none).first()["assets"] == 2
