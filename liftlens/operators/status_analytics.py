@@ -63,13 +63,24 @@ def status_distribution(
     )
 
 
-def monthly_counts(reports: DataFrame, ts_col: str = CREATED) -> DataFrame:
-    """``(month, n)``: rows per calendar month of a non-null timestamp; empty months absent."""
-    return (
+def monthly_counts(reports: DataFrame, ts_col: str = CREATED, fill_gaps: bool = False) -> DataFrame:
+    """``(month, n)``: rows per calendar month of a non-null timestamp.
+
+    Months without rows are absent; with ``fill_gaps`` every month from the
+    first to the last observed one is present, empty ones with 0. The
+    calendar is generated from the two bounds (one row), not from the data.
+    """
+    counts = (
         reports.where(F.col(ts_col).isNotNull())
         .groupBy(month_start(F.col(ts_col)).alias("month"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    if not fill_gaps:
+        return counts
+    calendar = counts.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence(F.col("lo"), F.col("hi"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    return calendar.join(counts, "month", "left").select("month", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
 def status_by_month(reports: DataFrame, dim: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from liftlens.operators.filters import ReportFilter, apply_report_filter, with_d
 from liftlens.operators.process import distinct_asset_tokens
 from liftlens.plans import enrichment, process
 from liftlens.operators.schema import union_with_source
+from liftlens.operators.status_analytics import forecast_next_month, monthly_counts
 from liftlens.sources.catalog import folder_catalog
 
 
@@ -78,3 +79,15 @@ def test_distinct_asset_tokens_match_linked_count(spark, data_root):
     assert distinct_asset_tokens(df).first()["assets"] == 2
     none = spark.createDataFrame([(" , NONE", 5), (None, 6)], "chairlift_ids string, Location_ID long")
     assert distinct_asset_tokens(none).first()["assets"] == 2
+
+
+def test_monthly_counts_fill_gaps(spark):
+    # Made-up creation times: January 10 rows, February 14, May 15.
+    rows = [(dt.datetime(2025, 1, 5),)] * 10 + [(dt.datetime(2025, 2, 9),)] * 14 + [(dt.datetime(2025, 5, 20),)] * 15
+    df = spark.createDataFrame(rows, "CreatedAt timestamp_ntz")
+    sparse = sorted(tuple(r) for r in monthly_counts(df).collect())
+    assert [n for _, n in sparse] == [10, 14, 15]
+    dense = sorted(tuple(r) for r in monthly_counts(df, fill_gaps=True).collect())
+    assert [(m.month, n) for m, n in dense] == [(1, 10), (2, 14), (3, 0), (4, 0), (5, 15)]
+    fc = forecast_next_month(monthly_counts(df)).first()
+    assert (fc.month, fc.forecast) == (dt.date(2025, 6, 1), 18)
