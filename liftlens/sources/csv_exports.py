@@ -171,6 +171,11 @@ def write_single_csv(df: DataFrame, path: str) -> str:
     """
     spark = df.sparkSession
     parts_dir = new_output_dir(spark, "csv-parts")
+    scheme = parts_dir.split(":", 1)[0] if ":" in parts_dir.split("/", 1)[0] else "file"
+    if scheme != "file":
+        raise ValueError(
+            f"single-file assembly needs a local or mounted work folder, not {scheme}:; use write_csv for a folder of parts"
+        )
     (
         df.write.mode("overwrite")
         .option("header", False)
