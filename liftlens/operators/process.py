@@ -238,3 +238,29 @@ def yearly_scorecard(
         F.max("previous").alias("previous"), F.max("target_year").alias("target_year"), F.max("target").alias("target")
     )
     return rows.select("ord", "metric", "previous", "target_year", F.coalesce(F.col("target"), F.lit("-")).alias("target")).orderBy("ord").drop("ord")
+
+
+def normalized_error_code(c: Column) -> Column:
+    """``E`` and the number for codes written like ``E7``, `` e07`` or ``E 7``; other text
+    trimmed and upper-cased; NULL and blank give NULL."""
+    t = F.upper(strip_ws(c))
+    digits = F.regexp_extract(t, r"^E\s*0*([0-9]+)$", 1)
+    return F.when(t.isNull() | (t == ""), F.lit(None).cast("string")).when(digits != "", F.concat(F.lit("E"), digits)).otherwise(t)
+
+
+def report_error_codes(reports: DataFrame, fault_codes: DataFrame) -> DataFrame:
+    """Reports per normalised error code, whether the code is a known fault code, and its title.
+
+    Counted per normalised code first; the known codes (a small dimension) are
+    joined to the counted rows only.
+    """
+    counts = (
+        reports.select(normalized_error_code(F.col("ErrorCode")).alias("code"))
+        .where(F.col("code").isNotNull())
+        .groupBy("code")
+        .agg(F.count(F.lit(1)).alias("reports"))
+    )
+    known = fault_codes.select(F.col("code").alias("_code"), F.col("title")).where(F.col("_code").startswith("E"))
+    return counts.join(known, counts["code"] == known["_code"], "left").select(
+        "code", "reports", F.col("_code").isNotNull().alias("known"), "title"
+    )

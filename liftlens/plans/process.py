@@ -66,3 +66,8 @@ def yearly_scorecard(spark: SparkSession, data_dir: str, previous_year: int = 20
         previous_year,
         target_year,
     )
+
+
+def report_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per normalised error code, with whether it is a known fault code and its title."""
+    return P.report_error_codes(reports(spark, data_dir), T.read_table(spark, data_dir, T.FAULT_CODES))
