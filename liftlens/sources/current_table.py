@@ -30,8 +30,11 @@ def merge_exports(spark: SparkSession, table_dir: str, rows: DataFrame, num_part
         )
         .select(KEY, "_row.*", "source_file", "_w")
     )
+    # Rebalance by export: few files per export partition, and adaptive
+    # execution splits an export that holds a large share of the rows.
     (
-        per_export.write.mode("overwrite")
+        per_export.hint("rebalance", "source_file")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source_file")
         .parquet(f"{table_dir}/exports")

@@ -27,7 +27,8 @@ def write_profiles(spark: SparkSession, datasets: DataFrame, out_dir: str, datas
         "top_values": PR.categorical_top_values_by(datasets, dataset_col),
     }
     for name, df in tables.items():
-        df.write.mode("overwrite").partitionBy("dataset").parquet(f"{out_dir}/{name}")
+        # Few files per dataset partition; adaptive execution splits a dataset with a large share.
+        df.hint("rebalance", "dataset").write.mode("overwrite").partitionBy("dataset").parquet(f"{out_dir}/{name}")
     PR.missingness(datasets.drop(dataset_col)).write.mode("overwrite").parquet(f"{out_dir}/total_missingness")
     parts = [
         spark.read.parquet(f"{out_dir}/{name}").groupBy("dataset").agg(F.count(F.lit(1)).alias("rows")).select(
