@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,14 +122,36 @@ def union_with_source(datasets: Mapping[str, DataFrame], source_col: str = "sour
     return out
 
 
-# Text forms tried when reading timestamps. ISO forms are shared by both readings.
-_ISO_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm", "yyyy-MM-dd'T'HH:mm", "yyyy-MM-dd")
-MONTH_FIRST_FORMATS = _ISO_FORMATS + ("MM-dd-yyyy HH:mm:ss", "MM/dd/yyyy HH:mm:ss", "MM-dd-yyyy HH:mm", "MM/dd/yyyy HH:mm", "MM-dd-yyyy", "MM/dd/yyyy")
-DAY_FIRST_FORMATS = _ISO_FORMATS + ("dd-MM-yyyy HH:mm:ss", "dd/MM/yyyy HH:mm:ss", "dd-MM-yyyy HH:mm", "dd/MM/yyyy HH:mm", "dd-MM-yyyy", "dd/MM/yyyy", "dd.MM.yyyy HH:mm:ss", "dd.MM.yyyy")
+# Text forms read as timestamps, as regular expressions with the order of their
+# date parts. ISO forms (year first) are shared by both readings; times are
+# optional, with optional seconds and fraction.
+_TIME = r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?"
+ISO_FORM = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$", ("y", "m", "d"))
+DAY_FIRST_FORM = (r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})" + _TIME + "$", ("d", "m", "y"))
+MONTH_FIRST_FORM = (r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})" + _TIME + "$", ("m", "d", "y"))
+MONTH_FIRST_FORMATS = (ISO_FORM, MONTH_FIRST_FORM)
+DAY_FIRST_FORMATS = (ISO_FORM, DAY_FIRST_FORM)
 
 
-def _parse_any(c, formats: Sequence[str]):
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+def _parse_form(c, form) -> Column:
+    pattern, order = form
+    text = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, pattern, i)
+
+    def num(i: int) -> Column:
+        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).try_cast("int"))
+
+    date = {name: num(i + 1) for i, name in enumerate(order)}
+    fraction = F.when(part(7) == "", F.lit("0")).otherwise(F.rpad(part(7), 6, "0"))
+    seconds = num(6).cast("decimal(16,6)") + fraction.try_cast("decimal(16,6)") / F.lit(1_000_000)
+    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(date["y"], date["m"], date["d"], num(4), num(5), seconds))
+
+
+def _parse_any(c, forms) -> Column:
+    """The first form that matches and gives a valid calendar time; no time zone is involved."""
+    return F.coalesce(*[_parse_form(c, f) for f in forms])
 
 
 def infer_timestamps(
@@ -145,8 +167,7 @@ def infer_timestamps(
     better reading parses at least ``min_share`` of its non-null values, the
     day-first reading only if strictly better. Unparsed values become NULL.
     One aggregate pass measures all candidates; all-NULL columns stay text.
-    Parsing runs in the session time zone and is cast back to naive time, so
-    the session should run in UTC.
+    Values are read as naive wall-clock times, whatever the session time zone.
     """
     cands = [
         f.name

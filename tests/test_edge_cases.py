@@ -113,3 +113,15 @@ def test_month_over_month_text(spark):
     assert (r.difference, r.change_text) == (0, "+0 vs Nov 2025")
     one = SA.month_over_month(monthly.where(F.col("n") < 0).unionByName(monthly.limit(1))).first()
     assert one.previous_month is None and one.change_text is None
+
+
+def test_inferred_timestamps_ignore_the_session_zone(spark):
+    # 02:30 on 30 March 2025 does not exist in Amsterdam (clocks jump to 03:00).
+    df = spark.createDataFrame([("2025-03-30 02:30:00",), ("30-03-2025 02:30:15.25",)], "created string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Amsterdam")
+    try:
+        rows = [r[0] for r in infer_timestamps(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert rows == [D(2025, 3, 30, 2, 30), D(2025, 3, 30, 2, 30, 15, 250000)]
