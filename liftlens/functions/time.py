@@ -34,11 +34,13 @@ def elapsed_days(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(_MICROS_PER_DAY)
 
 
-def ts_literal(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal (naive wall-clock time, no zone)."""
+def ts_literal(value: dt.datetime | dt.date | str) -> Column:
+    """A ``timestamp_ntz`` literal (naive wall-clock time, built from text, so no zone applies)."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def parse_iso_datetime(c: Column) -> Column:

@@ -23,7 +23,7 @@ def recency_key() -> Column:
     status = F.col("StatusFlag_ID")
     return F.struct(
         updated.isNotNull().alias("has_updated"),
-        F.coalesce(updated, F.lit(0).cast("timestamp").cast("timestamp_ntz")).alias("updated"),
+        F.coalesce(updated, F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")).alias("updated"),
         F.coalesce(F.col("source_file"), F.lit("")).alias("source"),
         status.isNotNull().alias("has_status"),
         F.coalesce(status, F.lit(0)).alias("status"),

@@ -125,3 +125,14 @@ def test_inferred_timestamps_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert rows == [D(2025, 3, 30, 2, 30), D(2025, 3, 30, 2, 30, 15, 250000)]
+
+
+def test_date_filters_ignore_the_session_zone(spark):
+    df = spark.createDataFrame([(D(2025, 3, 30, 2, 30),), (D(2025, 3, 30, 1, 0),)], "CreatedAt timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = apply_report_filter(df, ReportFilter(ranges={"CreatedAt": (D(2025, 3, 30, 2, 30), None)})).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert [r.CreatedAt for r in got] == [D(2025, 3, 30, 2, 30)]
