@@ -10,16 +10,50 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000.0
 
 
+# Text forms read as timestamps, as regular expressions with the order of their
+# date parts. ISO forms (year first) are shared by both readings; times are
+# optional, with optional seconds and fraction.
+_TIME = r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?"
+ISO_FORM = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$", ("y", "m", "d"))
+DAY_FIRST_FORM = (r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})" + _TIME + "$", ("d", "m", "y"))
+MONTH_FIRST_FORM = (r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})" + _TIME + "$", ("m", "d", "y"))
+MONTH_FIRST_FORMATS = (ISO_FORM, MONTH_FIRST_FORM)
+DAY_FIRST_FORMATS = (ISO_FORM, DAY_FIRST_FORM)
+
+
+def _parse_form(c, form) -> Column:
+    pattern, order = form
+    text = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, pattern, i)
+
+    def num(i: int) -> Column:
+        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).try_cast("int"))
+
+    date = {name: num(i + 1) for i, name in enumerate(order)}
+    fraction = F.when(part(7) == "", F.lit("0")).otherwise(F.rpad(part(7), 6, "0"))
+    seconds = num(6).cast("decimal(16,6)") + fraction.try_cast("decimal(16,6)") / F.lit(1_000_000)
+    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(date["y"], date["m"], date["d"], num(4), num(5), seconds))
+
+
+def parse_text_timestamp(c: Column, forms=None) -> Column:
+    """The first of ``forms`` (default: ISO, then month-first) that matches and gives a
+    valid calendar time, as a naive timestamp; no time zone is involved."""
+    return F.coalesce(*[_parse_form(c, f) for f in (forms or MONTH_FIRST_FORMATS)])
+
+
 def month_start(c: Column) -> Column:
     """First day of the calendar month, as a DATE."""
     return F.trunc(F.to_date(c), "month")
 
 
-def to_timestamp_or_null(c: Column, fmt: str | None = None) -> Column:
-    """A naive timestamp from a timestamp, date or text column; NULL when text does not parse."""
-    if fmt is None:
-        return F.coalesce(c.try_cast("timestamp_ntz"), F.try_to_timestamp(c.cast("string")).cast("timestamp_ntz"))
-    return F.try_to_timestamp(c.cast("string"), F.lit(fmt)).cast("timestamp_ntz")
+def to_timestamp_or_null(c: Column) -> Column:
+    """A naive timestamp from a timestamp, date or text column; NULL when text does not parse.
+
+    Text is read as ISO or month-first day text (see ``parse_text_timestamp``).
+    """
+    return F.coalesce(c.try_cast("timestamp_ntz"), parse_text_timestamp(c.cast("string")))
 
 
 def calendar_columns(df, col: str, prefix: str | None = None):

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from liftlens.functions.time import DAY_FIRST_FORMATS, MONTH_FIRST_FORMATS, parse_text_timestamp
+
 NUMERIC = "numeric"
 DATETIME = "datetime"
 TEXT = "text"
@@ -122,38 +124,6 @@ def union_with_source(datasets: Mapping[str, DataFrame], source_col: str = "sour
     return out
 
 
-# Text forms read as timestamps, as regular expressions with the order of their
-# date parts. ISO forms (year first) are shared by both readings; times are
-# optional, with optional seconds and fraction.
-_TIME = r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?)?"
-ISO_FORM = (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + "$", ("y", "m", "d"))
-DAY_FIRST_FORM = (r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})" + _TIME + "$", ("d", "m", "y"))
-MONTH_FIRST_FORM = (r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})" + _TIME + "$", ("m", "d", "y"))
-MONTH_FIRST_FORMATS = (ISO_FORM, MONTH_FIRST_FORM)
-DAY_FIRST_FORMATS = (ISO_FORM, DAY_FIRST_FORM)
-
-
-def _parse_form(c, form) -> Column:
-    pattern, order = form
-    text = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
-
-    def num(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).try_cast("int"))
-
-    date = {name: num(i + 1) for i, name in enumerate(order)}
-    fraction = F.when(part(7) == "", F.lit("0")).otherwise(F.rpad(part(7), 6, "0"))
-    seconds = num(6).cast("decimal(16,6)") + fraction.try_cast("decimal(16,6)") / F.lit(1_000_000)
-    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(date["y"], date["m"], date["d"], num(4), num(5), seconds))
-
-
-def _parse_any(c, forms) -> Column:
-    """The first form that matches and gives a valid calendar time; no time zone is involved."""
-    return F.coalesce(*[_parse_form(c, f) for f in forms])
-
-
 def infer_timestamps(
     df: DataFrame,
     hints: Sequence[str] = TIMESTAMP_HINTS,
@@ -181,8 +151,8 @@ def infer_timestamps(
         col = F.col(c)
         aggs += [
             F.count(col).alias(f"n{i}"),
-            F.count(_parse_any(col, month_first)).alias(f"m{i}"),
-            F.count(_parse_any(col, day_first)).alias(f"d{i}"),
+            F.count(parse_text_timestamp(col, month_first)).alias(f"m{i}"),
+            F.count(parse_text_timestamp(col, day_first)).alias(f"d{i}"),
         ]
     stats = df.agg(*aggs).first()
     replace = {}
@@ -193,5 +163,5 @@ def infer_timestamps(
         use_day = d > m
         best = d if use_day else m
         if best / n >= min_share:
-            replace[c] = _parse_any(F.col(c), day_first if use_day else month_first)
+            replace[c] = parse_text_timestamp(F.col(c), day_first if use_day else month_first)
     return df.withColumns(replace) if replace else df
