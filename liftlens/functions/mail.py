@@ -18,13 +18,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from liftlens.functions.text import strip_ws
+from liftlens.functions.text import WS, strip_ws
 from liftlens.functions.time import parse_iso_datetime
 
 UNKNOWN_COMPANY = "Unknown"
 UNIT_PATTERN = r"(?i)UP-([0-9]{1,7})"
-# Unicode whitespace, as Python's ``\s`` matches it in text patterns.
-WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
 UNIT_SEARCH_CHARS = 3000
 
 # Log-line words and code letters of the three code kinds.

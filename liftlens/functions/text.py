@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware whitespace, as Python's str.strip() and str.split() see it.
-_LEADING_TRAILING_WS = r"(?U)^\s+|\s+$"
+# Whitespace as Python's str.isspace() sees it: ASCII whitespace, the separators
+# U+001C..U+001F, NEL, no-break space and the Unicode space separators.
+WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LEADING_TRAILING_WS = rf"^{WS}+|{WS}+$"
 # A decimal number with an integral value: optional sign, digits, optional zero fraction.
 _INTEGRAL_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
 
@@ -46,8 +48,8 @@ def key_as_long(c: Column) -> Column:
 def normalize_label(c: Column) -> Column:
     """Lower-case, delete all but letters, digits and whitespace, collapse whitespace, trim."""
     lowered = F.lower(c.cast("string"))
-    kept = F.regexp_replace(lowered, r"(?U)[^\p{L}\p{N}\s]", "")
-    collapsed = F.regexp_replace(kept, r"(?U)\s+", " ")
+    kept = F.regexp_replace(lowered, r"[^\p{L}\p{N}\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]", "")
+    collapsed = F.regexp_replace(kept, f"{WS}+", " ")
     return strip_ws(collapsed)
 
 

@@ -20,7 +20,7 @@ from liftlens.operators import status_analytics as SA
 from liftlens.operators.filters import ReportFilter, apply_report_filter, date_bound
 from liftlens.operators.statuses import decode_status, is_final
 from liftlens.functions.text import MISSING_LABEL
-from liftlens.plans.common import DEFAULT_AS_OF, departments, reports, statuses
+from liftlens.plans.common import DEFAULT_AS_OF, departments, fault_code_list, reports, statuses
 from liftlens.session import new_output_dir
 from liftlens.sources import tables as T
 
@@ -108,7 +108,7 @@ def mail_issue_report(
     """
     out = out_dir or new_output_dir(spark, "mail-report")
     mails = T.read_table(spark, data_dir, T.SUPPORT_MAILS)
-    known = ML.known_codes(T.read_table(spark, data_dir, T.FAULT_CODES))
+    known = fault_code_list(spark, data_dir)
     ML.mail_records(mails, known).write.mode("overwrite").parquet(f"{out}/mail_records")
     records = spark.read.parquet(f"{out}/mail_records")
     selected = ML.valid_mails(ML.filter_mails(records, date_from, date_to, unit_from, unit_to, company))

@@ -9,14 +9,14 @@ from liftlens.functions.text import or_missing
 from liftlens.functions.time import month_start
 from liftlens.operators.lookups import add_title
 
-from liftlens.operators.enrich import enrich_reports, lookup_dimensions
+from liftlens.operators.enrich import enrich_reports
 from liftlens.operators.schema import resolve_roles as _resolve_roles
-from liftlens.plans.common import reports, statuses
+from liftlens.plans.common import lookup, reports, statuses
 from liftlens.sources import tables as T
 
 
 def lookup_dims(spark: SparkSession, data_dir: str, names=("locations", "product_statuses", "observations", "log_types")) -> dict[str, DataFrame]:
-    return lookup_dimensions({n: T.read_table(spark, data_dir, n) for n in names})
+    return {n: lookup(spark, data_dir, n) for n in names}
 
 
 def report_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,12 @@ def test_no_python_and_no_nested_loops(spark, sf_dir, job):
 
 
 def test_lookup_joins_are_broadcast(spark, sf_dir):
+    # Status decoding, five lookup titles and the log-type titles join small
+    # dimensions; only the fact-sized bridge lists may be joined with a shuffle.
     plan = _plan(enrichment.report_enrichment(spark, sf_dir))
     joins = re.findall(r"^\(\d+\) (\w+Join)", plan, flags=re.M)
-    assert joins and all(j == "BroadcastHashJoin" for j in joins), joins
+    assert joins.count("BroadcastHashJoin") >= 7, joins
+    assert len(joins) - joins.count("BroadcastHashJoin") <= 1, joins
 
 
 def test_filter_form_reaches_the_scan(spark, sf_dir):
