@@ -7,7 +7,6 @@ session without that setting, such as a test run, gets a fresh temporary one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -26,13 +25,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "liftlens") -> SparkSession:
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "liftlens", driver_memory: str = "8g") -> SparkSession:
     """A local session with the recommended settings (for tests and single-node runs)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.driver.memory", os.environ.get("LIFTLENS_DRIVER_MEMORY", "8g"))
+    builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
