@@ -9,28 +9,10 @@ import re
 
 import pytest
 
-from liftlens.plans import enrichment, filtering, mail, process, profiling, status
+from liftlens.plans import enrichment, filtering, status
+from liftlens.plans.sql import available
+from tests.test_reference_sql import JOBS as ALL_JOBS
 
-JOBS = [
-    status.department_workload,
-    status.status_distribution,
-    status.status_by_month_dense,
-    status.status_age,
-    status.lead_time_stats,
-    status.forecast_series,
-    enrichment.report_enrichment,
-    enrichment.location_monthly_volume,
-    process.wip_kpis,
-    process.yearly_scorecard,
-    process.distinct_assets,
-    process.top_problem_text,
-    filtering.filter_reports,
-    filtering.preview_with_missing_status,
-    profiling.dataset_summary,
-    profiling.numeric_summary,
-    mail.code_distribution,
-    mail.asset_fault_history,
-]
 
 
 def _plan(df) -> str:
@@ -40,9 +22,9 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
-def test_no_python_and_no_nested_loops(spark, sf_dir, job):
-    plan = _plan(job(spark, sf_dir))
+@pytest.mark.parametrize("name", available())
+def test_no_python_and_no_nested_loops(spark, sf_dir, name):
+    plan = _plan(ALL_JOBS[name](spark, sf_dir))
     for op in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert op not in plan, op
 
