@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,20 @@ def normalize_key(c: Column) -> Column:
     return F.when(s.isNull(), F.lit(None).cast("string")).when(s.rlike(_INTEGRAL_NUMBER), integral).otherwise(s)
 
 
+def key_text(value) -> str | None:
+    """``normalize_key`` for one Python value (for filter values given by a caller)."""
+    if value is None:
+        return None
+    if isinstance(value, float) and value.is_integer():
+        value = int(value)
+    text = str(value).strip()
+    m = re.fullmatch(r"([+-]?)([0-9]+)(\.0*)?", text)
+    if not m:
+        return text
+    digits = m.group(2).lstrip("0") or "0"
+    return ("-" if m.group(1) == "-" and digits != "0" else "") + digits
+
+
 def key_as_long(c: Column) -> Column:
     """The integer value of a normalised key, or NULL when it is not an integer."""
     k = normalize_key(c)

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftlens.functions.text import key_text, normalize_key
 from liftlens.functions.time import format_ts, ts_literal
 from liftlens.operators.statuses import decode_status
 
@@ -50,6 +51,8 @@ class ReportFilter:
     """The report filter form. Unset fields filter nothing, NULLs included.
 
     Value filters keep rows whose value is in the list (an empty list keeps all);
+    ``text_values`` compare by text form instead, so ``7``, ``7.0`` and `` 7 ``
+    select the same id;
     ranges are inclusive and drop NULLs once set; text queries are regular
     expressions, trimmed, blank ones ignored, all combined with AND. For the
     status labels ``None`` keeps all rows and an empty list keeps all as well,
@@ -59,6 +62,7 @@ class ReportFilter:
     sources: Sequence[str] | None = None
     status_labels: Sequence[str] | None = None
     values: Mapping[str, Sequence] = field(default_factory=dict)
+    text_values: Mapping[str, Sequence] = field(default_factory=dict)
     ranges: Mapping[str, tuple] = field(default_factory=dict)
     text: Mapping[str, str] = field(default_factory=dict)
     source_col: str = "source_file"
@@ -80,6 +84,10 @@ class ReportFilter:
         for col, vals in self.values.items():
             if vals and col in present:
                 parts.append(F.col(col).isin(list(vals)))
+        for col, vals in self.text_values.items():
+            if vals and col in present:
+                wanted = sorted({key_text(v) for v in vals if v is not None})
+                parts.append(normalize_key(F.col(col)).isin(wanted))
         for col, (lo, hi) in self.ranges.items():
             if col in present and (lo is not None or hi is not None):
                 parts.append(in_range(F.col(col), lo, hi))

@@ -136,3 +136,10 @@ def test_date_filters_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert [r.CreatedAt for r in got] == [D(2025, 3, 30, 2, 30)]
+
+
+def test_value_filters_by_text_form(spark):
+    df = spark.createDataFrame([(7, " 7 "), (8, "8.0"), (None, "x")], "Location_ID long, code string")
+    by_value = ReportFilter(text_values={"Location_ID": ["7.0", 8.0], "code": [7, "8"]})
+    assert sorted(r.Location_ID for r in apply_report_filter(df, by_value).collect()) == [7, 8]
+    assert apply_report_filter(df, ReportFilter(values={"Location_ID": []})).count() == 3
