@@ -83,3 +83,39 @@ def pct(part: Column, whole: Column, digits: int = 2) -> Column:
 def or_missing(c: Column) -> Column:
     """Text form of a value with NULL shown as ``<NA>``."""
     return F.coalesce(c.cast("string"), F.lit(MISSING_LABEL))
+
+
+_SCIENTIFIC = r"^(-?)([0-9])(?:\.([0-9]+))?E(-?[0-9]+)$"
+
+
+def float_text(c: Column) -> Column:
+    """A double as shortest decimal text laid out like Python's ``repr``.
+
+    Plain notation from 1e-4 up to 1e16 (``9999.0``, ``-15.0``, ``10000000.0``,
+    ``0.0005``), scientific outside it (``1e-05``, ``1.5e+16``); ``nan`` and
+    ``inf``. The digits are Spark's shortest round-trip digits.
+    """
+    s = c.cast("double").cast("string")
+    sign = F.regexp_extract(s, _SCIENTIFIC, 1)
+    exp = F.regexp_extract(s, _SCIENTIFIC, 4).try_cast("int")
+    raw = F.concat(F.regexp_extract(s, _SCIENTIFIC, 2), F.regexp_extract(s, _SCIENTIFIC, 3))
+    digits = F.when(F.regexp_replace(raw, "0+$", "") == "", F.lit("0")).otherwise(F.regexp_replace(raw, "0+$", ""))
+    n = F.length(digits)
+    int_part = F.when(n <= exp + 1, F.rpad(digits, exp + 1, "0")).otherwise(F.substring(digits, 1, exp + 1))
+    frac_part = F.when(n <= exp + 1, F.lit("0")).otherwise(F.substring(digits, exp + 2, 400))
+    positive_plain = F.concat(int_part, F.lit("."), frac_part)
+    negative_plain = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    rest = F.substring(digits, 2, 400)
+    mantissa = F.when(rest == "", F.substring(digits, 1, 1)).otherwise(F.concat(F.substring(digits, 1, 1), F.lit("."), rest))
+    magnitude = F.abs(exp).cast("string")
+    exp_text = F.concat(
+        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.length(magnitude) < 2, F.concat(F.lit("0"), magnitude)).otherwise(magnitude),
+    )
+    scientific = F.concat(mantissa, F.lit("e"), exp_text)
+    formatted = F.concat(
+        sign,
+        F.when((exp >= 0) & (exp < 16), positive_plain).when((exp < 0) & (exp >= -4), negative_plain).otherwise(scientific),
+    )
+    special = F.when(s == "NaN", F.lit("nan")).when(s == "Infinity", F.lit("inf")).when(s == "-Infinity", F.lit("-inf"))
+    return F.when(s.isNull(), F.lit(None).cast("string")).when(special.isNotNull(), special).when(exp.isNotNull(), formatted).otherwise(s)

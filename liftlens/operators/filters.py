@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.functions.text import key_text, normalize_key
+from liftlens.functions.text import float_text, key_text, normalize_key
 from liftlens.functions.time import format_ts, ts_literal
 from liftlens.operators.statuses import decode_status
 
@@ -174,7 +174,10 @@ def filter_facets(
     rng = [c for c in ranges if c in reports.columns]
     if rng:
         def text(c: str, v: Column) -> Column:
-            return format_ts(v) if dict(reports.dtypes)[c].startswith("timestamp") else v.cast("string")
+            kind = dict(reports.dtypes)[c]
+            if kind.startswith("timestamp"):
+                return format_ts(v)
+            return float_text(v) if kind in ("double", "float") else v.cast("string")
 
         agg = reports.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(rng)], *[F.max(c).alias(f"hi{i}") for i, c in enumerate(rng)])
         bounds = agg.select(

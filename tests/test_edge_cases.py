@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from liftlens.functions.text import float_text
 from liftlens.operators import process as P
 from liftlens.operators import status_analytics as SA
 from liftlens.operators.enrich import bridge_lists
@@ -143,3 +144,10 @@ def test_value_filters_by_text_form(spark):
     by_value = ReportFilter(text_values={"Location_ID": ["7.0", 8.0], "code": [7, "8"]})
     assert sorted(r.Location_ID for r in apply_report_filter(df, by_value).collect()) == [7, 8]
     assert apply_report_filter(df, ReportFilter(values={"Location_ID": []})).count() == 3
+
+
+def test_float_text_matches_python_repr(spark):
+    values = [9999.0, -15.0, 0.0, -0.5, 1e7, 123456789.125, 0.0005, 0.0001, 1e-5, 1.5e16, 1e16, 9.99e15, 2.5e-7, 145.4, 1e300, float("inf"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(float_text(F.col("v"))).collect()]
+    assert got == [repr(v) for v in values]
