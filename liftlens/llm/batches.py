@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftlens.session import new_output_dir
+
 #: Bytes of text that a worker turns into Python objects at a time; one longer text stays whole.
 BATCH_BYTES = 8 << 20
 
@@ -63,3 +65,24 @@ def byte_view(texts: pa.Array):
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a table to the shared work folder and read it from there, which cuts its lineage."""
+    path = new_output_dir(df.sparkSession, "llm")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def training_sample(labelled: DataFrame, text_col: str, label_col: str, rows: int, chars: int) -> list:
+    """At most ``rows`` texts of up to ``chars`` characters with their labels, for a classifier.
+
+    Texts are chosen by their hash, so the choice does not depend on how the table is split.
+    """
+    usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
+        F.col("label").isNotNull() & (F.length("text") <= chars)
+    )
+    share = min(1.0, 1.5 * rows / max(usable.count(), 1))
+    order = F.xxhash64("text")
+    chosen = usable.where(F.pmod(order, F.lit(1 << 30)) <= int(share * (1 << 30)))
+    return chosen.orderBy(order, "label").limit(rows).collect()

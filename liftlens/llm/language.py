@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm.batches import id_and_text, map_texts, read
+from liftlens.llm.batches import id_and_text, map_texts, read, training_sample
 
 #: Labelled texts used for fitting, at most, and the longest text that may be one of them.
 TRAINING_TEXTS = 4_000
@@ -81,13 +81,8 @@ class KernelClassifier:
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> KernelClassifier | None:
     """Fit on a bounded sample of the rows that have a text and a label; None if there are none."""
-    rows = (
-        labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-        .where(F.col("label").isNotNull() & (F.length("text") <= TRAINING_CHARS) & F.col("text").rlike(r"\p{L}"))
-        .orderBy(F.xxhash64("text"), "label")
-        .limit(TRAINING_TEXTS)
-        .collect()
-    )
+    lettered = labelled.where(F.col(text_col).rlike(r"\p{L}"))
+    rows = training_sample(lettered, text_col, label_col, TRAINING_TEXTS, TRAINING_CHARS)
     return KernelClassifier([r.text for r in rows], [r.label for r in rows]) if rows else None
 
 

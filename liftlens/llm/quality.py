@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm.batches import byte_view, id_and_text, pieces, read
+from liftlens.llm.batches import byte_view, id_and_text, pieces, read, training_sample
 from liftlens.llm.language import held_out
 
 #: Labelled texts used for fitting, at most, and the longest text that may be one of them.
@@ -111,13 +111,8 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality")
 
     Without any such row the network stays untrained.
     """
-    rows = (
-        labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-        .where(F.col("label").isin(0, 1) & (F.length("text") <= TRAINING_CHARS))
-        .orderBy(F.xxhash64("text"), "label")
-        .limit(TRAINING_TEXTS)
-        .collect()
-    )
+    usable = labelled.where(F.col(label_col).isin(0, 1))
+    rows = training_sample(usable, text_col, label_col, TRAINING_TEXTS, TRAINING_CHARS)
     network = ByteNetwork()
     if rows:
         texts = [np.frombuffer(row.text.encode(), np.uint8) for row in rows]
