@@ -29,17 +29,19 @@ WINDOW = ["doc_id", "start", "words"]
 
 def with_shingles(texts: DataFrame) -> DataFrame:
     """Add ``words``, the number of words, and ``shingles``, the hashes of each five in a row."""
-    split = texts.withColumn("w", F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), ""))
-    last = F.size("w") - (SHINGLE_WORDS - 1)
-    hashed = F.transform(
-        F.sequence(F.lit(0), last - 1), lambda i: F.xxhash64(*[F.get("w", i + k) for k in range(SHINGLE_WORDS)])
-    )
-    none = F.array().cast("array<bigint>")
-    return split.select(
-        *[c for c in texts.columns if c != "text"],
-        F.size("w").alias("words"),
-        F.when(last > 0, hashed).otherwise(none).alias("shingles"),
-    )
+    words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
+
+    def hashed(w: Column) -> Column:
+        ends = F.sequence(F.lit(SHINGLE_WORDS - 1), F.size(w) - 1)
+        each = F.transform(ends, lambda i: F.xxhash64(*[F.get(w, i - k) for k in range(SHINGLE_WORDS)]))
+        return F.struct(
+            F.size(w).alias("words"),
+            F.when(F.size(w) >= SHINGLE_WORDS, each).otherwise(F.array().cast("array<bigint>")).alias("shingles"),
+        )
+
+    # the words are a lambda's argument, so that no rewrite of the plan splits the text once per shingle
+    found = texts.withColumn("found", F.get(F.transform(F.array(words), hashed), F.lit(0)))
+    return found.select(*[c for c in texts.columns if c != "text"], "found.words", "found.shingles")
 
 
 def fingerprint(keys: list[str], counted: DataFrame) -> DataFrame:
@@ -91,14 +93,14 @@ def find_leaks(
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "text"))
     )
-    item_shingles = stored(items.select("item_id", "item", "words", F.posexplode("shingles").alias("at", "h")))
+    item_shingles = stored(items.select("item_id", "item", "words", F.posexplode_outer("shingles").alias("at", "h")))
 
     # windows of an item's size, wherever a document shares a shingle with it
     places = item_shingles.select("h", F.col("words").alias("size"), "at").distinct()
     size, start = F.col("size"), F.col("p") - F.col("at")
     anchored = (
         with_shingles(texts)
-        .select("doc_id", "words", F.posexplode("shingles").alias("p", "h"))
+        .select("doc_id", "words", F.posexplode_outer("shingles").alias("p", "h"))
         .join(places, "h")
         .select("doc_id", F.greatest(F.lit(0), F.least(start, F.col("words") - size)).alias("start"), size.alias("words"))
     )
@@ -106,8 +108,8 @@ def find_leaks(
     inside = F.slice("shingles", F.col("window.start") + 1, F.col("window.words") - (SHINGLE_WORDS - 1))
     counted = stored(
         with_shingles(texts.join(windows, "doc_id"))
-        .select("doc_id", "shingles", F.explode("windows").alias("window"))
-        .select("doc_id", "window.start", "window.words", F.explode(inside).alias("h"))
+        .select("doc_id", "shingles", F.explode_outer("windows").alias("window"))
+        .select("doc_id", "window.start", "window.words", F.explode_outer(inside).alias("h"))
         .groupBy(*WINDOW, "h")
         .agg(F.count("*").alias("n"))
     )
