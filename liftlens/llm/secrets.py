@@ -16,10 +16,12 @@ import lzma
 import re
 import zlib
 from bisect import bisect_right
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlens.llm.batches import id_and_text, map_texts, read
+from liftlens.llm.batches import id_and_text, map_texts, pieces, read, share_library
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
@@ -212,6 +214,39 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_texts(id_and_text(docs, id_col, text_col), scan_batch, SCHEMA)
 
 
+def masked(text: str, mask: str) -> str:
+    """The text with each secret, or run of overlapping ones, replaced by ``mask``."""
+    kept, done = [], 0
+    for start, _, end in sorted(find_all(text)[0]):
+        if start >= done:
+            kept += [text[done:start], mask]
+        done = max(done, end)
+    return "".join(kept) + text[done:]
+
+
+def mask_secrets(docs: DataFrame, text_col: str = "text", length_col: str = "n_chars", mask: str = "[secret]") -> DataFrame:
+    """All rows and columns as they are, but for masked secrets in the texts.
+
+    ``length_col``, if there is such a column, follows the new length of a changed text.
+    """
+    share_library(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, text_col):
+            names = batch.schema.names
+            texts = batch.column(text_col).to_pylist()
+            clean = [text and masked(text, mask) for text in texts]
+            columns = {name: batch.column(name) for name in names}
+            columns[text_col] = pa.array(clean, batch.schema.field(text_col).type)
+            if length_col in names:
+                lengths = zip(texts, clean, columns[length_col].to_pylist(), strict=True)
+                new = [old if a == b else len(b) for a, b, old in lengths]
+                columns[length_col] = pa.array(new, batch.schema.field(length_col).type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names)
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document."""
     return find_secrets(read(spark, data_dir, "documents"))
