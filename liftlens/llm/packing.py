@@ -49,16 +49,17 @@ class ShardIndex:
         weight = idf[terms] * count * (K1 + 1) / (count + norm[owner])
         self.terms = [terms for terms, _ in found]
         self.first = np.concatenate([[0], np.cumsum(frequency)])
-        self.owner, self.weight = owner[order], weight[order]
+        # in the types that bincount works with
+        self.owner, self.weight = owner[order].astype(np.intp), weight[order].astype(np.float64)
         self.unused = np.ones(len(documents), bool)
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents, the most similar to ``seed`` first."""
         terms = self.terms[seed]
-        sizes = self.first[terms + 1] - self.first[terms]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1]) + np.repeat(self.first[terms] - ends + sizes, sizes)
-        scores = np.bincount(self.owner[at], self.weight[at], len(self.unused))
+        runs = [slice(*run) for run in zip(self.first[terms].tolist(), self.first[terms + 1].tolist(), strict=True)]
+        owner = np.concatenate([self.owner[run] for run in runs])
+        weight = np.concatenate([self.weight[run] for run in runs])
+        scores = np.bincount(owner, weight, len(self.unused))
         scores[~self.unused] = -1
         while (best := int(scores.argmax())) >= 0 and scores[best] >= 0:
             scores[best] = -1

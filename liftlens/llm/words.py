@@ -35,11 +35,15 @@ class WordEncoder(dict):
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # how the vocabulary writes the bytes of accented letters
+        level = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelled = {code: level.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x100)}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
@@ -47,6 +51,9 @@ class WordEncoder(dict):
         simple = SIMPLE.fullmatch(word)
         if simple and (simple[2] or not word.islower()):
             ids = self[simple[1].lower()] + (self[simple[2]] if simple[2] else b"")
+        elif simple:  # one lower-case word: the steps before the model would leave it as it is
+            tokens = self.tokenizer.model.tokenize(word.translate(self.spelled))
+            ids = b"".join(token.id.to_bytes(4, "little") for token in tokens)
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= 64:
