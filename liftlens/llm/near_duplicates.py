@@ -1,9 +1,9 @@
 """Near-duplicate documents by MinHash, with odd sketches between the bands and the exact check.
 
 1. Documents become sets of word shingles. Equal sets are one class, stood for by its smallest id.
-2. 160 MinHash samples make 32 bands of five. Two sets with a similarity of 0.8 share no band with a
+2. The first 160 of 640 MinHash samples make 32 bands of five. Two sets with a similarity of 0.8 share no band with a
    probability of 3 in a million.
-3. The samples are also folded into an odd sketch: a bitmap in which each sample flips one bit. The
+3. All samples are folded into an odd sketch: a bitmap in which each sample flips one bit. The
    bits in which two sketches differ estimate a high similarity closely, so most chance meetings
    end here.
 4. What remains is confirmed on the full sets.
@@ -29,11 +29,11 @@ from liftlens.llm.components import components
 #: Two sets are linked when ``100 * common >= PERCENT * union``.
 PERCENT = 80
 BANDS, ROWS = 32, 5
-SKETCH_BITS = 512
-#: Estimates this far below the wanted similarity still pass: over four standard deviations.
-MARGIN = 0.16
+SAMPLES, SKETCH_BITS = 640, 2048
+#: Estimates this far below the wanted similarity still pass: four standard deviations.
+MARGIN = 0.08
 
-_FACTORS = np.random.default_rng(7).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(7).integers(1 << 62, size=SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,8 +62,8 @@ def shingles(text: str, size: int) -> np.ndarray:
 def samples(grams: np.ndarray) -> np.ndarray:
     """MinHash samples of a set."""
     lowest = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(grams), 1024):
-        lowest = np.minimum(lowest, (_FACTORS[:, None] * grams[start : start + 1024]).min(1))
+    for start in range(0, len(grams), 256):
+        lowest = np.minimum(lowest, (_FACTORS[:, None] * grams[start : start + 256]).min(1))
     return lowest
 
 
@@ -71,7 +71,7 @@ def signatures(texts: DataFrame, size: int) -> DataFrame:
     """Size and fingerprint of each document's shingle set, its band keys and its odd sketch."""
     from xxhash import xxh3_128_digest
 
-    places = np.arange(BANDS * ROWS, dtype=np.uint64) * _STEP
+    places = np.arange(SAMPLES, dtype=np.uint64) * _STEP
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -81,7 +81,7 @@ def signatures(texts: DataFrame, size: int) -> DataFrame:
                 lowest = mixed(samples(grams) + places)
                 sizes.append(len(grams))
                 prints.append(xxh3_128_digest(grams.tobytes()))
-                bands.append(mixed(lowest.reshape(BANDS, ROWS).cumsum(1)[:, -1]).view(np.int64))
+                bands.append(mixed(lowest[: BANDS * ROWS].reshape(BANDS, ROWS).cumsum(1)[:, -1]).view(np.int64))
                 flips = np.bincount((lowest % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 sketches.append(np.packbits(flips.astype(bool)).view(np.int64))
             columns = [
@@ -95,7 +95,7 @@ def signatures(texts: DataFrame, size: int) -> DataFrame:
 
 def alike(percent: int) -> Column:
     """Whether the sizes and sketches of ``a`` and ``b`` allow the wanted similarity."""
-    differing = 2 * BANDS * ROWS * (1 - percent / 100 + MARGIN)
+    differing = 2 * SAMPLES * (1 - percent / 100 + MARGIN)
     most = SKETCH_BITS / 2 * (1 - math.exp(-2 * differing / SKETCH_BITS))
     flipped = sum(
         (F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)),
@@ -152,7 +152,7 @@ def find_near_duplicates(
         .dropDuplicates(["id"])
     )
     buckets = sets.select("id", F.explode("bands").alias("bucket"))
-    sketches = sets.select("id", "size", "sketch")
+    sketches = sets.select("id", "size", "sketch", "bands")
 
     # every set of a bucket against one of them
     hubs = buckets.groupBy("bucket").agg(
@@ -185,7 +185,9 @@ def find_near_duplicates(
             (F.col("a.bucket") == F.col("b.bucket"))
             & (F.col("a.id") < F.col("b.id"))
             & (F.col("a.component") != F.col("b.component"))
-            & alike(percent),
+            & alike(percent)
+            # a pair that shares several buckets is made in one of them
+            & (F.col("a.bucket") == F.array_min(F.array_intersect("a.bands", "b.bands"))),
         )
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .distinct()
