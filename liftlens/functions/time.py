@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_DAY = 86_400_000_000.0
+_SECONDS_PER_DAY = 86_400.0
 
 
 # Text forms read as timestamps, as regular expressions with the order of their
@@ -34,7 +34,7 @@ def _parse_form(c, form) -> Column:
     date = {name: num(i + 1) for i, name in enumerate(order)}
     fraction = F.when(part(7) == "", F.lit("0")).otherwise(F.rpad(part(7), 6, "0"))
     seconds = num(6).cast("decimal(16,6)") + fraction.try_cast("decimal(16,6)") / F.lit(1_000_000)
-    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(date["y"], date["m"], date["d"], num(4), num(5), seconds))
+    return F.when(text.rlike(pattern) & (num(6) < 60), F.try_make_timestamp_ntz(date["y"], date["m"], date["d"], num(4), num(5), seconds))
 
 
 def parse_text_timestamp(c: Column, forms=None) -> Column:
@@ -65,7 +65,9 @@ def calendar_columns(df, col: str, prefix: str | None = None):
 
 def elapsed_days(start: Column, end: Column) -> Column:
     """Signed fractional days from ``start`` to ``end``, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(_MICROS_PER_DAY)
+    # the difference of naive times is an interval, which no session time zone changes
+    seconds = (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval second")
+    return seconds.cast("decimal(20,6)").cast("double") / F.lit(_SECONDS_PER_DAY)
 
 
 def ts_literal(value: dt.datetime | dt.date | str) -> Column:
@@ -92,11 +94,11 @@ def parse_iso_datetime(c: Column) -> Column:
         return F.when(part(i) == "", F.lit(0)).otherwise(part(i).try_cast("int"))
 
     return F.when(
-        c.rlike(pattern),
+        c.rlike(pattern) & (num(6) < 60),
         F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), num(6).cast("decimal(16,6)")),
     )
 
 
 def format_ts(c: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a timestamp."""
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    return F.substring(c.cast("timestamp_ntz").cast("string"), 1, 19)

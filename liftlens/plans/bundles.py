@@ -65,7 +65,7 @@ def status_dashboard_bundle(
     dated = apply_report_filter(
         reports(spark, data_dir), ReportFilter(ranges={"CreatedAt": (date_bound(created_from), date_bound(created_to))})
     )
-    selected = apply_report_filter(dated, ReportFilter(status_labels=status_labels), dim) if status_labels is not None else dated
+    selected = apply_report_filter(dated, ReportFilter(status_labels=status_labels, empty_labels_select_none=True), dim) if status_labels is not None else dated
     chart = selected
     if not include_final:
         chart = decode_status(chart, dim, key_col="_k", label_col="_l").where(~is_final(F.col("_l"))).drop("_k", "_l")

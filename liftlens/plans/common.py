@@ -1,16 +1,8 @@
-"""Shared inputs of the jobs: the report table and its small dimensions.
-
-Dimensions (the status map, department map, lookup titles, known fault
-codes) are small and used by nearly every job, so each is built once per
-session and data folder and kept persisted, like a dashboard's load cache.
-Persisted blocks that are lost are recomputed from their lineage. After
-replacing files under a data folder, call ``forget``.
-"""
+"""Shared inputs of the jobs: the report table and its small dimensions, read anew by each job."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,32 +16,6 @@ from liftlens.sources import tables as T
 # Reference time of ageing figures, so results do not depend on the wall clock.
 DEFAULT_AS_OF = dt.datetime(2026, 3, 1)
 
-_DIMENSIONS: dict[tuple[str, str, str], DataFrame] = {}
-_CODE_LISTS: dict[tuple[str, str], list[str]] = {}
-
-
-def _key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, data_dir.rstrip("/")
-
-
-def _remember(spark: SparkSession, data_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    key = (*_key(spark, data_dir), name)
-    df = _DIMENSIONS.get(key)
-    if df is None or df.sparkSession is not spark:
-        df = build().persist()
-        _DIMENSIONS[key] = df
-    return df
-
-
-def forget(data_dir: str | None = None) -> None:
-    """Drop remembered dimensions and table definitions (all, or those of ``data_dir``)."""
-    folder = None if data_dir is None else data_dir.rstrip("/")
-    for key in [k for k in _DIMENSIONS if folder is None or k[1] == folder]:
-        _DIMENSIONS.pop(key).unpersist()
-    for key in [k for k in _CODE_LISTS if folder is None or k[1] == folder]:
-        del _CODE_LISTS[key]
-    T.forget_tables(data_dir)
-
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.read_table(spark, data_dir, T.SERVICE_REPORTS)
@@ -57,22 +23,19 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned status map ``(code, key, label)``."""
-    return _remember(spark, data_dir, "statuses", lambda: status_dimension(T.read_table(spark, data_dir, T.STATUS_CODES)))
+    return status_dimension(T.read_table(spark, data_dir, T.STATUS_CODES))
 
 
 def departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The resolved ``(status_name, department)`` map."""
-    return _remember(spark, data_dir, "departments", lambda: department_map(spark, T.read_table(spark, data_dir, T.DEPARTMENT_RULES)))
+    return department_map(spark, T.read_table(spark, data_dir, T.DEPARTMENT_RULES))
 
 
 def lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One cleaned ``(id, title)`` lookup: locations, product_statuses, observations or log_types."""
-    return _remember(spark, data_dir, name, lambda: clean_lookup(T.read_table(spark, data_dir, name), LOOKUP_ID[name]))
+    return clean_lookup(T.read_table(spark, data_dir, name), LOOKUP_ID[name])
 
 
 def fault_code_list(spark: SparkSession, data_dir: str) -> list[str]:
     """The known fault codes (bounded; see ``known_codes``)."""
-    key = _key(spark, data_dir)
-    if key not in _CODE_LISTS:
-        _CODE_LISTS[key] = known_codes(T.read_table(spark, data_dir, T.FAULT_CODES))
-    return _CODE_LISTS[key]
+    return known_codes(T.read_table(spark, data_dir, T.FAULT_CODES))

@@ -29,6 +29,7 @@ SEPARATORS = (",", ";", "\t", "|")
 # Text values that mean "missing" in exports.
 NULL_TOKENS = ("NA", "n/a", "None", "nan")
 _INTEGER = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def guess_separator(header: str, candidates: Sequence[str] = SEPARATORS) -> str:
@@ -127,7 +128,7 @@ def type_text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.count_if(v.rlike(_INTEGER) & v.try_cast("long").isNotNull()).alias(f"l{i}"),
-            F.count(v.try_cast("double")).alias(f"d{i}"),
+            F.count_if(v.rlike(_NUMBER) & v.try_cast("double").isNotNull()).alias(f"d{i}"),
         ]
     stats = df.agg(*aggs).first()
     casts = {}

@@ -41,31 +41,6 @@ REPORT_COLUMNS = [
 ]
 
 
-# Lazily defined tables per (application, path), like relations in Spark's catalog:
-# the schema and file listing are resolved once per session, not per query.
-_TABLES: dict[tuple[str, str], DataFrame] = {}
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, cached: bool = True) -> DataFrame:
-    """Lazily scan one table; filters and projections reach the Parquet reader.
-
-    The DataFrame (a plan, not data) is kept per session and path, so later
-    jobs skip schema inference and file listing. After replacing files under a
-    path, call ``forget_tables`` (like ``REFRESH TABLE``).
-    """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    if not cached:
-        return spark.read.parquet(path)
-    key = (spark.sparkContext.applicationId, path)
-    df = _TABLES.get(key)
-    if df is None or df.sparkSession is not spark:
-        df = spark.read.parquet(path)
-        _TABLES[key] = df
-    return df
-
-
-def forget_tables(data_dir: str | None = None) -> None:
-    """Drop remembered table definitions (all, or those under ``data_dir``)."""
-    prefix = None if data_dir is None else f"{data_dir.rstrip('/')}/"
-    for key in [k for k in _TABLES if prefix is None or k[1].startswith(prefix)]:
-        del _TABLES[key]
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan one table as its files are now; filters and projections reach the Parquet reader."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
