@@ -6,7 +6,10 @@
 3. All samples are folded into an odd sketch: a bitmap in which each sample flips one bit. The
    bits in which two sketches differ estimate a high similarity closely, so most chance meetings
    end here.
-4. What remains is confirmed on the full sets.
+4. A second bitmap has one flip for each shingle of the whole set. Two sets differ in at least as
+   many shingles as their bitmaps do in bits, so it refutes pairs just below the wanted similarity
+   without an error.
+5. What remains is confirmed on the full sets.
 
 A bucket of a band is not expanded into all pairs. First all its sets are compared with one of
 them. Sets that are linked by then need no more comparing among themselves: only pairs from
@@ -67,42 +70,58 @@ def samples(grams: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def parity(values: np.ndarray) -> np.ndarray:
+    """A bitmap in which each value flips one bit."""
+    flips = np.bincount((values % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(bool)).view(np.int64)
+
+
 def signatures(texts: DataFrame, size: int) -> DataFrame:
-    """Size and fingerprint of each document's shingle set, its band keys and its odd sketch."""
+    """Size and fingerprint of each document's shingle set, its band keys and its two bitmaps."""
     from xxhash import xxh3_128_digest
 
     places = np.arange(SAMPLES, dtype=np.uint64) * _STEP
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            sizes, prints, bands, sketches = [], [], [], []
+            sizes, prints, bands, sketches, parities = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 grams = shingles(text, size)
                 lowest = mixed(samples(grams) + places)
                 sizes.append(len(grams))
                 prints.append(xxh3_128_digest(grams.tobytes()))
                 bands.append(mixed(lowest[: BANDS * ROWS].reshape(BANDS, ROWS).cumsum(1)[:, -1]).view(np.int64))
-                flips = np.bincount((lowest % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(flips.astype(bool)).view(np.int64))
+                sketches.append(parity(lowest))
+                parities.append(parity(grams))
             columns = [
                 batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                pa.array(parities, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "print", "bands", "sketch"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "print", "bands", "sketch", "parity"])
 
-    return texts.mapInArrow(run, "doc_id long, size long, print binary, bands array<long>, sketch array<long>")
+    return texts.mapInArrow(
+        run, "doc_id long, size long, print binary, bands array<long>, sketch array<long>, parity array<long>"
+    )
+
+
+def differing_bits(bitmap: str) -> Column:
+    """In how many bits a bitmap of ``a`` and ``b`` differs."""
+    words = (
+        F.bit_count(F.get(f"a.{bitmap}", F.lit(i)).bitwiseXOR(F.get(f"b.{bitmap}", F.lit(i))))
+        for i in range(SKETCH_BITS // 64)
+    )
+    return sum(words, start=F.lit(0))
 
 
 def alike(percent: int) -> Column:
-    """Whether the sizes and sketches of ``a`` and ``b`` allow the wanted similarity."""
+    """Whether the sizes and bitmaps of ``a`` and ``b`` allow the wanted similarity."""
     differing = 2 * SAMPLES * (1 - percent / 100 + MARGIN)
     most = SKETCH_BITS / 2 * (1 - math.exp(-2 * differing / SKETCH_BITS))
-    flipped = sum(
-        (F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)),
-        start=F.lit(0),
-    )
     sizes = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
-    return sizes & (flipped <= int(most))
+    # similar sets differ in at most this part of their shingles
+    few = (100 + percent) * differing_bits("parity") <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
+    return sizes & (differing_bits("sketch") <= int(most)) & few
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -148,11 +167,11 @@ def find_near_duplicates(
     labelled = stored(signed.select("doc_id", "size", "print").join(classes, "print", "left"))
     sets = stored(
         filled.join(classes.select(F.col("first").alias("doc_id"), "print"), ["doc_id", "print"])
-        .select(F.col("doc_id").alias("id"), "size", "bands", "sketch")
+        .select(F.col("doc_id").alias("id"), "size", "bands", "sketch", "parity")
         .dropDuplicates(["id"])
     )
     buckets = sets.select("id", F.explode("bands").alias("bucket"))
-    sketches = sets.select("id", "size", "sketch", "bands")
+    sketches = sets.select("id", "size", "sketch", "parity", "bands")
 
     # every set of a bucket against one of them
     hubs = buckets.groupBy("bucket").agg(

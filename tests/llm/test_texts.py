@@ -88,6 +88,12 @@ def test_packing_holds_every_token_once(docs):
 def test_near_duplicates_match_all_pairs(spark):
     base = [prose(seed, 120).split() for seed in range(4)]
     texts = [" ".join([*words[:cut], "changed", *words[cut + 1 :]]) for words in base for cut in range(0, 120, 12)]
+    # copies whose similarities to each other lie on both sides of the limit
+    picks = random.Random(5)
+    words = prose(9, 120).split()
+    for copy in range(40):
+        changed = set(picks.sample(range(120), 3 + copy % 3))
+        texts.append(" ".join(f"changed{copy}" if i in changed else word for i, word in enumerate(words)))
     texts += [None, "", "one", "ONE", "two words"]
     found = near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2)
     sets = [{tuple(w[i : i + 2]) for i in range(max(len(w) - 1, bool(w)))} for w in ((t or "").lower().split() for t in texts)]
