@@ -3,6 +3,7 @@
 import base64
 import gzip
 import os
+import random
 import re
 import zlib
 
