@@ -107,11 +107,9 @@ def signatures(texts: DataFrame, size: int) -> DataFrame:
 
 def differing_bits(bitmap: str) -> Column:
     """In how many bits a bitmap of ``a`` and ``b`` differs."""
-    words = (
-        F.bit_count(F.get(f"a.{bitmap}", F.lit(i)).bitwiseXOR(F.get(f"b.{bitmap}", F.lit(i))))
-        for i in range(SKETCH_BITS // 64)
-    )
-    return sum(words, start=F.lit(0))
+    # a sum written out over all words would make one method too long for the JVM to compile
+    counts = F.zip_with(f"a.{bitmap}", f"b.{bitmap}", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
 
 
 def alike(percent: int) -> Column:
@@ -121,7 +119,7 @@ def alike(percent: int) -> Column:
     sizes = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
     # similar sets differ in at most this part of their shingles
     few = (100 + percent) * differing_bits("parity") <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
-    return sizes & (differing_bits("sketch") <= int(most)) & few
+    return sizes & few & (differing_bits("sketch") <= int(most))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -191,24 +189,27 @@ def find_near_duplicates(
     )
     linked = components(confirmed(tried, texts, words, percent))
 
-    # pairs from different components that share a bucket
+    # pairs from different components that share a bucket; sets of its largest component need no
+    # comparing with each other, so one side of each pair is from another component
     placed = buckets.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(
-        placed.join(open_buckets.where("low < high").select("bucket"), "bucket").join(sketches, "id")
+    open_buckets = (
+        placed.groupBy("bucket", "component").count()
+        .groupBy("bucket").agg(F.max(F.struct("count", "component")).getField("component").alias("largest"), F.count("*").alias("n"))
+        .where("n > 1")
     )
+    placed = stored(placed.join(open_buckets.drop("n"), "bucket").join(sketches, "id"))
     across = (
-        placed.alias("a")
+        placed.where("component <> largest").alias("a")
         .join(
             placed.alias("b"),
             (F.col("a.bucket") == F.col("b.bucket"))
-            & (F.col("a.id") < F.col("b.id"))
             & (F.col("a.component") != F.col("b.component"))
+            & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.id") < F.col("b.id")))
             & alike(percent)
             # a pair that shares several buckets is made in one of them
             & (F.col("a.bucket") == F.array_min(F.array_intersect("a.bands", "b.bands"))),
         )
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
