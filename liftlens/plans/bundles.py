@@ -1,18 +1,17 @@
-"""Report bundles: one run of a dashboard, written as a folder of tables.
+"""Report bundles: one run of a dashboard, as one long table or written as a folder of tables.
 
-Each bundle computes its figures over the population the dashboard uses for
+A written bundle computes its figures over the population the dashboard uses for
 them, writes one Parquet table per section under the report folder, and
 returns an index ``(section, rows, path)`` read back from what was written.
-Inputs used by several sections are materialised once (a written table), so
-the raw data is not re-read per section.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.operators import mail as ML
@@ -20,6 +19,9 @@ from liftlens.operators import status_analytics as SA
 from liftlens.operators.filters import ReportFilter, apply_report_filter, date_bound
 from liftlens.operators.statuses import decode_status, is_final
 from liftlens.functions.text import MISSING_LABEL
+from liftlens.functions.time import format_ts
+from liftlens.operators.schema import NUMERIC, type_class
+from liftlens.plans import process, profiling, status
 from liftlens.plans.common import DEFAULT_AS_OF, departments, fault_code_list, reports, statuses
 from liftlens.session import new_output_dir
 from liftlens.sources import tables as T
@@ -44,6 +46,47 @@ def write_sections(spark: SparkSession, sections: dict[str, DataFrame], out_dir:
     return index
 
 
+def as_metrics(df: DataFrame, section: str, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per row and non-key column of ``df``: ``section, item, metric, value, text``.
+
+    ``item`` holds the key values joined by ``|``. Numbers are in ``value``, anything else is in
+    ``text``; the other one is NULL.
+    """
+    kinds = {field.name: type_class(field.dataType) for field in df.schema.fields}
+
+    def text(name: str) -> Column:
+        return format_ts(F.col(name)) if dict(df.dtypes)[name].startswith("timestamp") else F.col(name).cast("string")
+
+    item = F.concat_ws("|", *[F.coalesce(text(key), F.lit(MISSING_LABEL)) for key in keys])
+    metrics = [
+        F.struct(
+            F.lit(name).alias("metric"),
+            (F.col(name) if kind == NUMERIC else F.lit(None)).cast("double").alias("value"),
+            (F.lit(None).cast("string") if kind == NUMERIC else text(name)).alias("text"),
+        )
+        for name, kind in kinds.items()
+        if name not in keys
+    ]
+    return df.select(F.lit(section).alias("section"), item.alias("item"), F.inline(F.array(*metrics)))
+
+
+def service_dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service-report dashboard as one long table: overview, trend, KPIs, scorecard and field quality."""
+    sections = [
+        (profiling.duplicate_rows, []),
+        (profiling.missingness, ["column"]),
+        (status.status_inventory, ["status_code"]),
+        (status.status_by_month_dense, ["month", "status_label"]),
+        (process.wip_kpis, []),
+        (process.yearly_scorecard, ["metric"]),
+        (process.wip_bottlenecks, ["rank"]),
+        (process.top_problems_per_status, ["status_label", "rank"]),
+        (profiling.process_field_quality, ["field"]),
+    ]
+    parts = [as_metrics(job(spark, data_dir), job.__name__, keys) for job, keys in sections]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def status_dashboard_bundle(
     spark: SparkSession,
     data_dir: str,
