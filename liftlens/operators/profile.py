@@ -95,8 +95,7 @@ def top_missing_columns(df: DataFrame, k: int = 12) -> DataFrame:
 def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, p5, p25, p50, p75, p95, max.
 
-    Exact interpolated percentiles from one distributed sort of all
-    ``(column, value)`` pairs; a column without values has count 0.
+    The percentiles are exact and interpolated; a column without values has count 0.
     """
     cols = list(columns or columns_of_class(df, NUMERIC))
     spark = df.sparkSession

@@ -3,8 +3,7 @@
 Exact percentiles with Spark's ``percentile`` aggregate hold every distinct
 value of a group in one task's memory, which fails when one group holds a large
 share of the rows. ``exact_quantiles`` instead brackets each wanted rank with
-an approximate sketch and counts only the values inside the bracket (two
-aggregate passes, no sort). ``global_positions`` numbers rows in a total order
+an approximate sketch and counts only the values inside the bracket (no sort). ``global_positions`` numbers rows in a total order
 with a distributed range sort: each partition numbers its rows locally and
 the partition sizes (one row per partition) give offsets; the sorted rows are
 written once as a checkpoint in the shared folder, which both fixes the range
@@ -22,7 +21,14 @@ from liftlens.session import reliable_checkpoint
 
 POSITION = "_pos"
 # Rank accuracy of the sketch that brackets each wanted rank (rank error <= n / accuracy).
-SKETCH_ACCURACY = 1_000_000
+SKETCH_ACCURACY = 10_000
+# Quantiles taken from a sketch, and the largest share of the values that a bracket of them holds.
+STEPS = 1_000
+SHARE = 5 / STEPS
+# Values that the brackets of one group may hold when they are counted one by one.
+WINDOW_VALUES = 1_000_000
+# Groups whose brackets are broadcast; with more of them, Spark chooses the join.
+BROADCAST_GROUPS = 10_000
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the lower 33 bits
 
 
@@ -61,12 +67,33 @@ def global_positions(df: DataFrame, order_by: Sequence[Column | str], num_partit
     )
 
 
+def _around(grid: Column, size: Column, first: Column, last: Column) -> tuple[Column, Column]:
+    """Values at or below position ``first`` and at or above ``last`` of ``size`` sorted values.
+
+    ``grid`` holds their approximate quantiles. One more step on each side makes up for the error.
+    """
+    low = F.greatest(F.floor((first + 0.5) / size * STEPS) - 1, F.lit(0))
+    high = F.least(F.ceil((last + 0.5) / size * STEPS) + 1, F.lit(STEPS))
+    return grid[low.cast("int")], grid[high.cast("int")]
+
+
+def _sketch(value: Column | str, accuracy: int) -> Column:
+    return F.percentile_approx(value, [i / STEPS for i in range(STEPS + 1)], accuracy)
+
+
+def _with_brackets(vals: DataFrame, brackets: DataFrame, groups: list[str]) -> DataFrame:
+    """Each value with its group's brackets; they are broadcast if they are few."""
+    few = brackets.count() <= BROADCAST_GROUPS
+    return vals.join(F.broadcast(brackets) if few else brackets, groups)
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
     value: Column | str,
     probs: Mapping[str, float],
     accuracy: int = SKETCH_ACCURACY,
+    window: int = WINDOW_VALUES,
 ) -> DataFrame:
     """Per group, the p-quantiles of the non-null values, linearly interpolated.
 
@@ -75,92 +102,110 @@ def exact_quantiles(
     Returns ``group_cols`` plus one double column per name in ``probs``; groups
     without values are absent.
 
-    Two passes, no sort of the data:
+    1. A sketch of each group gives a bracket around every wanted position, which holds a small
+       fixed share of the values. Further sketches of the values inside narrow the brackets, until
+       they are expected to hold at most ``window`` values.
+    2. One aggregate counts each distinct value inside a bracket, and all values between two
+       brackets together. Running totals over these few rows give the exact values.
 
-    1. one aggregate gives each group's size and ``percentile_approx`` values
-       just below and above every wanted rank (rank error at most n/accuracy);
-    2. a second aggregate counts, per group and wanted rank, the values below
-       that window and each distinct value inside it (combined map-side).
-
-    The exact elements are then read from the cumulative counts of the few
-    window rows. Groups of at most ``accuracy`` values use their whole range as
-    the window. A window that misses its rank (not expected) is recomputed
-    with the sort-based ``exact_quantiles_by_sort`` for that group.
+    Brackets that miss their position (not expected) are made up for by ``exact_quantiles_by_sort``.
     """
     v = F.col(value) if isinstance(value, str) else value
-    groups = list(group_cols)
-    vals = df.select(*[F.col(g) for g in groups], v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    names = list(probs)
-    delta = 3.0 / accuracy
-    qs = []
+    groups = list(group_cols) or ["_all"]
+    vals = df.select(*[F.col(g) for g in group_cols], v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    keys = [F.lit(0).alias("_all")] if not group_cols else [F.col(g) for g in groups]
+    vals = vals.select(*keys, "_v")
+    wanted = range(len(probs))
+
+    stats = vals.groupBy(*groups).agg(F.count("*").alias("_n"), _sketch("_v", accuracy).alias("_grid"))
+    brackets = []
     for p in probs.values():
-        qs += [max(0.0, p - delta), min(1.0, p + delta)]
-    stats = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", qs, accuracy).alias("_b")
-    )
-    small = F.col("_n") <= accuracy
-    wanted = []
-    for i, (name, p) in enumerate(probs.items()):
         rank = F.lit(float(p)) * (F.col("_n") - 1)
-        wanted.append(
+        low, high = _around(F.col("_grid"), F.col("_n"), F.floor(rank), F.ceil(rank))
+        brackets.append(
             F.struct(
-                F.lit(name).alias("name"),
-                F.floor(rank).alias("rf"),
-                F.ceil(rank).alias("rc"),
-                (rank - F.floor(rank)).alias("frac"),
-                F.when(small, F.lit(float("-inf"))).otherwise(F.col("_b")[2 * i]).alias("lo"),
-                F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[2 * i + 1]).alias("hi"),
+                F.floor(rank).alias("first"), F.ceil(rank).alias("last"), (rank - F.floor(rank)).alias("part"),
+                low.alias("low"), high.alias("high"),
             )
         )
-    targets = stats.select(*groups, F.explode(F.array(*wanted)).alias("t")).select(*groups, "t.*")
-    if groups:
-        joined = vals.join(targets, groups)
-    else:
-        # One row of bounds: apply it as literals instead of joining on a constant.
-        rows = stats.where(F.col("_n") > 0).select(F.explode(F.array(*wanted)).alias("t")).select("t.*").collect()
-        if not rows:
-            return df.sparkSession.createDataFrame([], ", ".join(f"{n} double" for n in names))
-        parts = [
-            vals.where(F.col("_v") <= F.lit(r["hi"])).select(
-                F.lit(r["name"]).alias("name"), F.lit(r["rf"]).alias("rf"), F.lit(r["rc"]).alias("rc"),
-                F.lit(r["frac"]).alias("frac"), F.lit(r["lo"]).alias("lo"), F.lit(r["hi"]).alias("hi"), "_v",
-            )
-            for r in rows
-        ]
-        joined = parts[0]
-        for part in parts[1:]:
-            joined = joined.unionByName(part)
-    keys = [*groups, "name", "rf", "rc", "frac"]
-    # Values below the window collapse into one NULL bucket; values above it drop out.
-    window_counts = (
-        joined.where(F.col("_v") <= F.col("hi"))
-        .select(*keys, F.when(F.col("_v") < F.col("lo"), F.lit(None)).otherwise(F.col("_v")).alias("_w"))
-        .groupBy(*keys, "_w")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*groups, "name").orderBy(F.col("_w").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    cum = window_counts.withColumn("_cum", F.sum("_c").over(w))
-    picked = cum.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(F.col("_w").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
-        F.sum("_c").alias("_upto_hi"),
-        F.min(F.when(F.col("_w").isNotNull() & (F.col("_cum") > F.col("rf")), F.col("_w"))).alias("_vf"),
-        F.min(F.when(F.col("_w").isNotNull() & (F.col("_cum") > F.col("rc")), F.col("_w"))).alias("_vc"),
-    )
-    ok = (F.col("_below") <= F.col("rf")) & (F.col("_upto_hi") > F.col("rc"))
-    solved = picked.select(
-        *groups, "name", F.when(ok, F.col("_vf") + (F.col("_vc") - F.col("_vf")) * F.col("frac")).alias("_q"), ok.alias("_ok")
+    found = reliable_checkpoint(stats.select(*groups, "_n", F.array(*brackets).alias("_b")))
+    expected = (found.agg(F.max("_n")).first()[0] or 0) * SHARE
+    while expected > window:
+        found = reliable_checkpoint(_narrowed(vals, found, groups, len(probs), accuracy))
+        expected *= SHARE
+
+    def bracket(i: int) -> Column:
+        return F.col("_b")[i]
+
+    inside, passed = F.lit(False), F.lit(0)
+    for i in wanted:
+        inside = inside | F.col("_v").between(bracket(i)["low"], bracket(i)["high"])
+        passed = passed + (F.col("_v") > bracket(i)["high"]).cast("int")
+    counted = (
+        _with_brackets(vals, found.select(*groups, "_b"), groups)
+        .groupBy(*groups, F.when(inside, F.col("_v")).alias("_exact"), F.when(~inside, passed).alias("_between"))
+        .agg(F.count("*").alias("_c"), F.min("_v").alias("_least"))
     )
-    out = solved.groupBy(*groups).agg(
-        *[F.max(F.when(F.col("name") == n, F.col("_q"))).alias(n) for n in names],
-        F.min(F.col("_ok").cast("int")).alias("_all_ok"),
+    so_far = Window.partitionBy(*groups).orderBy("_least").rowsBetween(Window.unboundedPreceding, 0)
+    totals = counted.withColumn("_total", F.sum("_c").over(so_far)).join(found.select(*groups, "_b"), groups)
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("_total") > position, F.struct("_least", F.col("_exact").isNull().alias("missed"))))
+
+    picked = totals.groupBy(*groups).agg(
+        *[at(bracket(i)["first"]).alias(f"_first{i}") for i in wanted],
+        *[at(bracket(i)["last"]).alias(f"_last{i}") for i in wanted],
+        *[F.first(bracket(i)["part"]).alias(f"_part{i}") for i in wanted],
     )
-    out = reliable_checkpoint(out)
-    if out.where(F.col("_all_ok") == 0).isEmpty():
-        return out.drop("_all_ok")
-    missed = out.where(F.col("_all_ok") == 0).select(*groups)
-    redo_input = vals.join(missed, groups, "left_semi") if groups else vals
-    redo = exact_quantiles_by_sort(redo_input, groups, "_v", probs)
-    return out.where(F.col("_all_ok") == 1).drop("_all_ok").unionByName(redo)
+    missed = F.lit(False)
+    columns = []
+    for i, name in enumerate(probs):
+        first, last = F.col(f"_first{i}"), F.col(f"_last{i}")
+        missed = missed | first["missed"] | last["missed"]
+        columns.append((first["_least"] + (last["_least"] - first["_least"]) * F.col(f"_part{i}")).alias(name))
+    out = reliable_checkpoint(picked.select(*groups, *columns, missed.alias("_missed")))
+    solved = out.where(~F.col("_missed")).select(*group_cols, *probs)
+    if out.where("_missed").isEmpty():
+        return solved
+    again = vals.join(out.where("_missed").select(*groups), groups, "left_semi")
+    return solved.unionByName(exact_quantiles_by_sort(again, group_cols, "_v", probs))
+
+
+def _narrowed(vals: DataFrame, found: DataFrame, groups: list[str], wanted: int, accuracy: int) -> DataFrame:
+    """Brackets inside the given ones, from a sketch of the values that each of them holds."""
+    aggregates = []
+    for i in range(wanted):
+        low, high = F.col("_b")[i]["low"], F.col("_b")[i]["high"]
+        held = F.when(F.col("_v").between(low, high), F.col("_v"))
+        aggregates += [
+            F.count_if(F.col("_v") < low).alias(f"_below{i}"), F.count(held).alias(f"_held{i}"), _sketch(held, accuracy).alias(f"_grid{i}")
+        ]
+    inner = _with_brackets(vals, found.select(*groups, "_b"), groups).groupBy(*groups).agg(*aggregates)
+    brackets = []
+    for i in range(wanted):
+        old, below = F.col("_b")[i], F.col(f"_below{i}")
+        low, high = _around(F.col(f"_grid{i}"), F.col(f"_held{i}"), old["first"] - below, old["last"] - below)
+        brackets.append(
+            F.struct(old["first"].alias("first"), old["last"].alias("last"), old["part"].alias("part"), low.alias("low"), high.alias("high"))
+        )
+    return found.join(inner, groups).select(*groups, "_n", F.array(*brackets).alias("_b"))
+
+
+def approximate_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    """Per group, a value of the group whose position is within 1% of its size from ``p * (n - 1)``.
+
+    Where so few positions exist that none is that close, it is the nearest one. One aggregate with a
+    sketch of fixed size; groups without values are absent.
+    """
+    steps = 200
+    grid = F.percentile_approx(value, [i / steps for i in range(steps + 1)], 10_000)
+    stats = df.where(F.col(value).isNotNull()).groupBy(*group_cols).agg(F.count("*").alias("_n"), grid.alias("_grid"))
+
+    def nearest(p: float) -> Column:
+        position = F.rint(F.lit(p) * (F.col("_n") - 1))
+        return F.col("_grid")[F.rint((position + 0.5) / F.col("_n") * steps).cast("int")].cast("double")
+
+    return stats.where("_n > 0").select(*group_cols, *[nearest(p).alias(name) for name, p in probs.items()])
 
 
 def exact_quantiles_by_sort(

@@ -16,19 +16,14 @@ from liftlens.functions.text import round_half_even
 from liftlens.functions.time import elapsed_days, month_start, ts_literal
 from liftlens.operators.combine import one_row
 from liftlens.operators.departments import assign_department
-from liftlens.operators.ranking import exact_quantiles
+from liftlens.operators.ranking import approximate_quantiles, exact_quantiles
 from liftlens.operators.statuses import decode_status, is_final, is_unfinished
 
 STATUS = "StatusFlag_ID"
 CREATED = "CreatedAt"
 UPDATED = "UpdatedAt"
 
-# Relative rank error of the approximate percentiles (1 / accuracy of percentile_approx).
-APPROX_ACCURACY = 10_000
-# In approximate mode, groups up to this size are still computed exactly (their
-# values fit comfortably in one task); larger groups use percentile_approx.
-EXACT_GROUP_LIMIT = 10_000
-MAX_PIVOT_LABELS = 10_000
+PERCENTILES = {"median_days": 0.5, "p90_days": 0.9}
 
 
 def status_inventory(reports: DataFrame, dim: DataFrame) -> DataFrame:
@@ -100,33 +95,17 @@ def status_by_month(reports: DataFrame, dim: DataFrame) -> DataFrame:
 def status_by_month_dense(reports: DataFrame, dim: DataFrame, drop_zeros: bool = False) -> DataFrame:
     """Status counts on the grid of observed months times observed labels, 0 filled in.
 
-    The grid is built as a pivot (one row per month, one column per label) and
-    melted back, so no Cartesian join is planned. The labels are the pivot
-    values; their number is bounded by the distinct status codes.
+    The months (a few per year of data) are a literal list that each label's row is expanded over, so
+    no Cartesian join is planned.
     """
     counts = status_by_month(reports, dim)
-    labels = [r[0] for r in counts.select("status_label").distinct().limit(MAX_PIVOT_LABELS + 1).collect()]
-    if len(labels) > MAX_PIVOT_LABELS:
-        raise ValueError(f"more than {MAX_PIVOT_LABELS} status labels")
-    spark = reports.sparkSession
-    if not labels:
-        return spark.createDataFrame([], "month date, status_label string, n long")
-    labels = sorted(labels)
-    wide = counts.groupBy("month").pivot("status_label", labels).agg(F.sum("n"))
-    # Pivot columns are named after the labels; address them positionally.
-    wide = wide.toDF("month", *[f"l{i}" for i in range(len(labels))])
-    stacked = wide.select(
-        "month",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(lab).alias("status_label"), F.coalesce(F.col(f"l{i}"), F.lit(0)).cast("long").alias("n"))
-                    for i, lab in enumerate(labels)
-                ]
-            )
-        ).alias("cell"),
-    ).select("month", "cell.status_label", "cell.n")
-    return stacked.where(F.col("n") > 0) if drop_zeros else stacked
+    months = sorted(r.month for r in counts.select("month").distinct().collect())
+    if not months:
+        return reports.sparkSession.createDataFrame([], "month date, status_label string, n long")
+    per_label = counts.groupBy("status_label").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("by_month"))
+    grid = per_label.select(F.explode(F.array(*map(F.lit, months))).alias("month"), "status_label", "by_month")
+    dense = grid.select("month", "status_label", F.coalesce(F.col("by_month")[F.col("month")], F.lit(0)).cast("long").alias("n"))
+    return dense.where(F.col("n") > 0) if drop_zeros else dense
 
 
 def status_cumulative(dense: DataFrame) -> DataFrame:
@@ -161,10 +140,7 @@ def _age_rows(reports: DataFrame, dim: DataFrame, as_of: dt.datetime) -> DataFra
 def _summarise(rows: DataFrame, group_cols: list[str], value: str, approx: bool, digits: int | None) -> DataFrame:
     """n, mean, median and p90 of ``value`` per group (exact by default)."""
     basic = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean_days"))
-    if approx:
-        q = _bounded_approx_quantiles(rows, group_cols, value, basic)
-    else:
-        q = exact_quantiles(rows, group_cols, value, {"median_days": 0.5, "p90_days": 0.9})
+    q = (approximate_quantiles if approx else exact_quantiles)(rows, group_cols, value, PERCENTILES)
     out = basic.join(q, group_cols, "left")
     stats = ["mean_days", "median_days", "p90_days"]
     if digits is not None:
@@ -172,37 +148,11 @@ def _summarise(rows: DataFrame, group_cols: list[str], value: str, approx: bool,
     return out.select(*group_cols, "n", *stats)
 
 
-def _bounded_approx_quantiles(rows: DataFrame, group_cols: list[str], value: str, sizes: DataFrame) -> DataFrame:
-    """Median and p90 per group as values of the group, at a rank close to p * (n - 1).
-
-    Groups of at most ``EXACT_GROUP_LIMIT`` rows take the element nearest to
-    that rank from their sorted values (bounded per group); larger groups use
-    ``percentile_approx``, whose element at rank ceil(p * n) plus a rank error
-    below n / 10,000 is well within 1% of n. Each group's size comes from
-    ``sizes`` (one row per group, joined back).
-    """
-    tagged = rows.join(sizes.select(*group_cols, F.col("n").alias("_n")), group_cols)
-
-    def nearest(p: float) -> F.Column:
-        idx = (F.rint(F.lit(p) * (F.col("_n") - 1)) + 1).cast("int")
-        return F.element_at(F.array_sort(F.collect_list(value)), F.min(idx))
-
-    small = tagged.where(F.col("_n") <= EXACT_GROUP_LIMIT).groupBy(*group_cols).agg(
-        F.array(nearest(0.5), nearest(0.9)).alias("_q")
-    )
-    large = tagged.where(F.col("_n") > EXACT_GROUP_LIMIT).groupBy(*group_cols).agg(
-        F.percentile_approx(value, [0.5, 0.9], APPROX_ACCURACY).cast("array<double>").alias("_q")
-    )
-    both = small.unionByName(large)
-    return both.select(*group_cols, F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"))
-
-
 def status_age(reports: DataFrame, dim: DataFrame, as_of: dt.datetime, approx: bool = False) -> DataFrame:
     """Days since the last update of unfinished reports, per status label.
 
-    n, mean, median and p90, rounded half to even at 1 decimal. Exact
-    percentiles use a distributed sort; ``approx=True`` uses
-    ``percentile_approx`` (rank error below 1/10,000 of n).
+    n, mean, median and p90, rounded half to even at 1 decimal. With
+    ``approx=True`` the percentiles are values within 1% of n in rank.
     """
     return _summarise(_age_rows(reports, dim, as_of), ["status_label"], "age", approx, 1)
 
@@ -231,31 +181,12 @@ def lead_time_stats(reports: DataFrame, dim: DataFrame, approx: bool = False) ->
     """
     rows = lead_time_rows(reports, dim)
     basic = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("lead").alias("mean_days"))
-    q = _single_group_approx(rows, "lead") if approx else exact_quantiles(rows, [], "lead", {"median_days": 0.5, "p90_days": 0.9})
+    q = (approximate_quantiles if approx else exact_quantiles)(rows, [], "lead", PERCENTILES)
     return one_row(basic, q).select(
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean_days", "median_days", "p90_days"
     )
 
 
-def _single_group_approx(rows: DataFrame, value: str) -> DataFrame:
-    """Median and p90 of all rows as values near rank p * (n - 1) (see ``_bounded_approx_quantiles``).
-
-    The row count (one number) decides between the exact nearest-rank element
-    and ``percentile_approx``.
-    """
-    n = rows.count()
-    if n == 0:
-        return rows.sparkSession.createDataFrame([], "median_days double, p90_days double")
-    if n <= EXACT_GROUP_LIMIT:
-        values = F.array_sort(F.collect_list(value))
-        return rows.agg(
-            F.element_at(values, int(round(0.5 * (n - 1))) + 1).alias("median_days"),
-            F.element_at(values, int(round(0.9 * (n - 1))) + 1).alias("p90_days"),
-        )
-    q = rows.agg(F.percentile_approx(value, [0.5, 0.9], APPROX_ACCURACY).cast("array<double>").alias("_q"))
-    return q.select(F.col("_q")[0].alias("median_days"), F.col("_q")[1].alias("p90_days"))
-
-
 def lead_time_histogram(reports: DataFrame, dim: DataFrame) -> DataFrame:
     """Lead times rounded half to even to 0.1 day, counted per value."""
     return (

@@ -41,6 +41,13 @@ def test_bracketed_quantiles_match_numpy(spark, values, accuracy):
             assert got[g][n] == pytest.approx(x, rel=1e-12, abs=1e-9), (g, n)
 
 
+def test_repeated_narrowing_matches_numpy(spark, values):
+    expected = _expected(values.toPandas())
+    got = {r["g"]: r.asDict() for r in exact_quantiles(values, ["g"], "v", PROBS, window=1).collect()}
+    for g, exp in expected.items():
+        assert {n: got[g][n] for n in exp} == pytest.approx(exp, rel=1e-12, abs=1e-9), g
+
+
 def test_sort_quantiles_match_numpy(spark, values):
     expected = _expected(values.toPandas())
     got = {r["g"]: r.asDict() for r in exact_quantiles_by_sort(values, ["g"], "v", PROBS).collect()}
