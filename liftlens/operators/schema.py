@@ -148,7 +148,7 @@ def infer_timestamps(
         return df
     aggs = []
     for i, c in enumerate(cands):
-        col = F.col(c)
+        col = F.col(f"`{c}`")
         aggs += [
             F.count(col).alias(f"n{i}"),
             F.count(parse_text_timestamp(col, month_first)).alias(f"m{i}"),
@@ -163,5 +163,5 @@ def infer_timestamps(
         use_day = d > m
         best = d if use_day else m
         if best / n >= min_share:
-            replace[c] = parse_text_timestamp(F.col(c), day_first if use_day else month_first)
+            replace[c] = parse_text_timestamp(F.col(f"`{c}`"), day_first if use_day else month_first)
     return df.withColumns(replace) if replace else df

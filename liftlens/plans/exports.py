@@ -1,15 +1,22 @@
-"""Export jobs: the filtered report selection written as one CSV file."""
+"""Export jobs: dealer exports loaded from a file share, and a selection of reports written as one CSV file."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftlens.operators.filters import ReportFilter, apply_report_filter
 from liftlens.plans.common import reports, statuses
 from liftlens.session import new_output_dir
 from liftlens.sources.csv_exports import read_exported_csv, write_single_csv
+from liftlens.sources.mixed_files import data_files, read_files
+from liftlens.sources.tables import EXPORT_FILES, read_table
+
+# Columns of a dealer's export workbook, and those that only the CSV exports have.
+DEALER_COLUMNS = ["SR_ID", "SRCode", "StatusFlag_ID", "Location_ID", "DescriptionMalfunction", "RepairTime", "CreatedAt", "UpdatedAt"]
+CSV_ONLY_COLUMNS = ["Part_Code", "Remark", "Remark_1"]
 
 # The export form: reports created in 2024-2025 that are open, in repair or
 # waiting on a return, active, with a repair time of 0 to 480 minutes.
@@ -26,3 +33,26 @@ def filtered_report_export(spark: SparkSession, data_dir: str, path: str | None
     target = path or new_output_dir(spark, "report-export").removeprefix("file:") + ".csv"
     write_single_csv(selected, target)
     return read_exported_csv(spark, target, selected)
+
+
+def _dealer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files directly in the folder ``exports`` of the file share."""
+    return read_table(spark, data_dir, EXPORT_FILES).where(F.col("path").rlike("^exports/[^/]+$")).select("path", "content")
+
+
+def _stored(table: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    path = out_dir or new_output_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def mixed_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all dealer exports, CSV files and workbooks alike, into one typed table with source names."""
+    table = read_files(data_files(_dealer_files(spark, data_dir)))
+    return _stored(table.select(*DEALER_COLUMNS, *CSV_ONLY_COLUMNS, "source_file"), out_dir, "dealer-exports")
+
+
+def workbook_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the first sheet of every dealer workbook into one typed table with source names."""
+    workbooks = data_files(_dealer_files(spark, data_dir).where(F.lower("path").endswith(".xlsx")))
+    return _stored(read_files(workbooks).select(*DEALER_COLUMNS, "source_file"), out_dir, "dealer-workbooks")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.sources.csv_exports import read_csv_folder, uri_to_path
-from liftlens.sources.workbooks import read_workbooks
+from liftlens.sources.mixed_files import read_workbooks
 
 # File-name prefixes that are not datasets: office lock files and the status mapping.
 SKIPPED_PREFIXES = ("~$", "status_mapping")

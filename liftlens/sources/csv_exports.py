@@ -39,6 +39,31 @@ def guess_separator(header: str, candidates: Sequence[str] = SEPARATORS) -> str:
     return max(counts)[2]
 
 
+def column_names(header: Sequence[str | None]) -> list[str]:
+    """Usable column names: dots become ``_``, repeated names are numbered, missing ones named by place."""
+    names: list[str] = []
+    used: set[str] = set()
+    for place, title in enumerate(header):
+        base = (title or f"column_{place}").replace(".", "_").replace("`", "_")
+        name, again = base, 0
+        while name.lower() in used:
+            again += 1
+            name = f"{base}_{again}"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
+def is_integer(c: Column) -> Column:
+    """The text is a whole number that fits a long."""
+    return c.rlike(_INTEGER) & c.try_cast("long").isNotNull()
+
+
+def is_number(c: Column) -> Column:
+    """The text is a number; type suffixes such as in ``12d`` make it text."""
+    return c.rlike(_NUMBER) & c.try_cast("double").isNotNull()
+
+
 def header_lines(spark: SparkSession, folder: str | list[str], pattern: str = "*.csv") -> DataFrame:
     """``(path, header)``: the first line of every matching file.
 
@@ -94,7 +119,7 @@ def read_csv_folder(
         raise FileNotFoundError(f"no {pattern} files in {folder}")
     parts = []
     for (sep, header), paths in sorted(groups.items()):
-        names = next(csv.reader(io.StringIO(header), delimiter=sep))
+        names = column_names(next(csv.reader(io.StringIO(header), delimiter=sep)))
         schema = ", ".join(f"`{n}` string" for n in names)
         df = (
             spark.read.schema(schema)
@@ -127,8 +152,8 @@ def type_text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
         v = F.col(f"`{c}`")
         aggs += [
             F.count(v).alias(f"n{i}"),
-            F.count_if(v.rlike(_INTEGER) & v.try_cast("long").isNotNull()).alias(f"l{i}"),
-            F.count_if(v.rlike(_NUMBER) & v.try_cast("double").isNotNull()).alias(f"d{i}"),
+            F.count_if(is_integer(v)).alias(f"l{i}"),
+            F.count_if(is_number(v)).alias(f"d{i}"),
         ]
     stats = df.agg(*aggs).first()
     casts = {}

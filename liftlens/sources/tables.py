@@ -15,6 +15,7 @@ LOG_TYPES = "log_types"
 STATUS_CODES = "status_codes"
 DEPARTMENT_RULES = "department_rules"
 FAULT_CODES = "fault_codes"
+EXPORT_FILES = "export_files"
 
 # The 20 columns of a service-report export, in export order.
 REPORT_COLUMNS = [

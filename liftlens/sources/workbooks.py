@@ -1,138 +1,94 @@
-"""Spreadsheet (``.xlsx``) exports: the first sheet of every workbook as one typed table.
-
-A workbook is a zip archive of XML parts and cannot be split, so each file is
-opened by one task: a small ``mapInPandas`` helper unzips it and streams the
-cells of its first sheet as ``(path, row, col, value)`` rows (shared strings
-resolved, sheet XML parsed incrementally). Everything after that is Spark:
-the header row names the columns, cells are grouped back into rows, and the
-text values are typed and unioned by column name exactly as for CSV exports.
-"""
+"""Rows of spreadsheet (``.xlsx``) files: a zip archive of XML parts, read without extra packages."""
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from liftlens.operators.schema import TIMESTAMP_HINTS, infer_timestamps
-from liftlens.sources.csv_exports import file_stem, null_tokens, type_text_columns, uri_to_path
 
-# The cell reader runs in Python workers: ship this module's functions by value,
+# The reader runs in Python workers: ship this module's functions by value,
 # so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-CELL_SCHEMA = "path string, row long, col long, value string"
-# Days from the spreadsheet epoch used by date serial numbers.
-SERIAL_EPOCH = "1899-12-30 00:00:00"
+# Ids of the number formats for dates and times that every workbook knows.
+BUILT_IN_DATES = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
 
-def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+def _column(ref: str) -> int:
+    """0-based column of a cell reference such as ``AB12``."""
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n
-
-
-def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(z.read("xl/workbook.xml"))
-    first = wb.find(f"{_MAIN}sheets/{_MAIN}sheet")
-    rid = first.get(f"{_DOC_REL}id")
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.findall(f"{_PKG_REL}Relationship"):
-        if rel.get("Id") == rid:
+    for letter in re.match(r"[A-Z]+", ref).group(0):
+        n = n * 26 + ord(letter) - 64
+    return n - 1
+
+
+def _first_sheet(z: zipfile.ZipFile, workbook: ET.Element) -> str:
+    wanted = workbook.find(f"{_MAIN}sheets/{_MAIN}sheet").get(f"{_DOC_REL}id")
+    for rel in ET.fromstring(z.read("xl/_rels/workbook.xml.rels")).findall(f"{_PKG_REL}Relationship"):
+        if rel.get("Id") == wanted:
             target = rel.get("Target").lstrip("/")
             return target if target.startswith("xl/") else f"xl/{target}"
     raise ValueError("workbook without sheets")
 
 
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in z.namelist():
-        return []
-    out = []
-    for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall(f"{_MAIN}si"):
-        out.append("".join(t.text or "" for t in si.iter(f"{_MAIN}t")))
-    return out
+def _text(element: ET.Element) -> str:
+    """All text of a string item, whose parts may be formatted differently."""
+    return "".join(t.text or "" for t in element.iter(f"{_MAIN}t"))
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """The cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ET.fromstring(z.read("xl/styles.xml"))
+    dates = set(BUILT_IN_DATES)
+    for form in styles.findall(f"{_MAIN}numFmts/{_MAIN}numFmt"):
+        # letters in quotes, in brackets or after a backslash are shown as they are
+        code = re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", form.get("formatCode"))
+        if re.search("[ymdhs]", code, re.IGNORECASE):
+            dates.add(int(form.get("numFmtId")))
+    return {str(i) for i, xf in enumerate(styles.findall(f"{_MAIN}cellXfs/{_MAIN}xf")) if int(xf.get("numFmtId", 0)) in dates}
 
 
-def sheet_cells(path: str, content: bytes) -> Iterator[tuple[str, int, int, str]]:
-    """``(path, row, col, value)`` for every non-empty cell of the first sheet (1-based)."""
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """The rows of the first sheet as text; absent cells are None, dates read ``yyyy-MM-dd HH:mm:ss``."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        strings = _shared_strings(z)
-        with z.open(_first_sheet_path(z)) as sheet:
-            for _, el in ET.iterparse(sheet, events=("end",)):
-                if el.tag != f"{_MAIN}c":
-                    continue
-                ref, kind = el.get("r"), el.get("t")
-                if kind == "inlineStr":
-                    value = "".join(t.text or "" for t in el.iter(f"{_MAIN}t"))
-                else:
-                    v = el.find(f"{_MAIN}v")
-                    value = None if v is None else v.text
-                    if value is not None and kind == "s":
-                        value = strings[int(value)]
-                    elif value is not None and kind == "b":
-                        value = "1" if value == "1" else "0"
-                if value is not None and value != "":
-                    row = int(re.search(r"[0-9]+", ref).group(0))
-                    yield (path, row, _col_index(ref), value)
-                el.clear()
-
-
-def _cells_of_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows = list(sheet_cells(path, bytes(content)))
-            yield pd.DataFrame(rows, columns=["path", "row", "col", "value"])
-
-
-def workbook_cells(spark: SparkSession, folder: str | list[str], pattern: str = "*.xlsx") -> DataFrame:
-    """All cells of the first sheet of every workbook, one task per file."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    files = files.where(~F.regexp_extract(F.col("path"), r"([^/]*)$", 1).startswith("~$"))
-    spread = files.repartition(max(1, spark.sparkContext.defaultParallelism))
-    return spread.select(uri_to_path(F.col("path")).alias("path"), "content").mapInPandas(_cells_of_files, CELL_SCHEMA)
-
-
-def read_workbooks(
-    spark: SparkSession,
-    folder: str | list[str],
-    pattern: str = "*.xlsx",
-    date_serial_columns: Sequence[str] = (),
-    hints: Sequence[str] = TIMESTAMP_HINTS,
-    source_col: str = "source_file",
-) -> DataFrame:
-    """Read, type and union the first sheet of every workbook in a folder.
-
-    Row 1 holds the column names. Values are typed like CSV exports (long,
-    double, text, then timestamps by name hint). Columns that hold spreadsheet
-    date serial numbers are named in ``date_serial_columns``.
-    """
-    cells = workbook_cells(spark, folder, pattern)
-    header = cells.where(F.col("row") == 1).select("path", "col", F.col("value").alias("name"))
-    body = cells.where(F.col("row") > 1).join(header, ["path", "col"])
-    # Column names in sheet order (one row per distinct name: bounded by the columns).
-    order = [r["name"] for r in header.groupBy("name").agg(F.min("col").alias("c")).orderBy("c", "name").collect()]
-    rows = body.groupBy("path", "row").agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("cells"))
-    wide = rows.select(
-        *[null_tokens(F.col("cells").getItem(n)).alias(n) for n in order],
-        file_stem(F.col("path")).alias(source_col),
-    )
-    typed = infer_timestamps(type_text_columns(wide, exclude=[source_col, *date_serial_columns]), hints)
-    serial = {
-        c: (F.lit(SERIAL_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col(c).try_cast("double") * 86400)).cast("timestamp_ntz")
-        for c in date_serial_columns
-        if c in typed.columns
-    }
-    return typed.withColumns(serial) if serial else typed
+        workbook = ET.fromstring(z.read("xl/workbook.xml"))
+        settings = workbook.find(f"{_MAIN}workbookPr")
+        late = settings is not None and settings.get("date1904") in ("1", "true")
+        epoch = dt.datetime(1904, 1, 1) if late else dt.datetime(1899, 12, 30)
+        dates, strings = _date_styles(z), []
+        if "xl/sharedStrings.xml" in z.namelist():
+            strings = [_text(item) for item in ET.fromstring(z.read("xl/sharedStrings.xml")).findall(f"{_MAIN}si")]
+
+        def value(cell: ET.Element) -> str | None:
+            kind, found = cell.get("t", "n"), cell.findtext(f"{_MAIN}v")
+            if kind == "inlineStr":
+                return _text(cell)
+            if found is None or kind == "e":
+                return None
+            if kind == "s":
+                return strings[int(found)]
+            if kind == "n" and cell.get("s") in dates:
+                # serial days carry rounding errors far below a millisecond
+                return (epoch + dt.timedelta(milliseconds=round(float(found) * 86_400_000))).isoformat(" ")
+            return found
+
+        with z.open(_first_sheet(z, workbook)) as sheet:
+            for _, element in ET.iterparse(sheet, events=("end",)):
+                if element.tag == f"{_MAIN}row":
+                    row: list[str | None] = []
+                    for cell in element.findall(f"{_MAIN}c"):
+                        at = _column(cell.get("r")) if cell.get("r") else len(row)
+                        row += [None] * (at - len(row)) + [value(cell)]
+                    yield row
+                    element.clear()
