@@ -1,9 +1,12 @@
 """Pack tokenised documents into training sequences, related documents together.
 
-Documents are read in shards. A BM25 inverted index over a shard's tokens finds, for the document
-that opens a sequence, the most similar unused ones, which fill the rest of it. The last of them is
-cut where the sequence is full, and its rest opens the next sequence. So only the last sequence of
-each task can have room left.
+The whole table is first put in an order of content: a document's place is given by three of its
+tokens, drawn by a weighted min-hash that favours rare ones. The more two documents have in common,
+the more likely they share a place, wherever they were stored. The order is then read in shards. A
+BM25 inverted index over a shard's tokens, weighted by the statistics of all documents, finds for the
+document that opens a sequence the most similar unused ones, which fill the rest of it. The last of
+them is cut where the sequence is full, and its rest opens the next sequence. So only the last
+sequence of each task can have room left.
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from liftlens.llm.batches import id_and_text, pieces, read
+from liftlens.llm.batches import id_and_text, pieces, read, stored
 from liftlens.llm.words import read_tokenizer, worker_encoder
 
 SEQUENCE = 2048
@@ -32,23 +36,52 @@ SCHEMA = (
 )
 
 
+class TokenWeights:
+    """BM25 weights of tokens, by the statistics of a whole table.
+
+    ``frequency`` has the number of documents with each token, ``mean`` is the mean length of all
+    ``total`` documents.
+    """
+
+    def __init__(self, frequency: np.ndarray, total: int, mean: float):
+        self.idf = np.log1p((total - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+        self.mean = mean
+        # a token of one document relates it to no other
+        self.draw = (frequency > 1) / -np.log(np.random.default_rng(0).uniform(1e-9, 1 - 1e-9, len(frequency)))
+
+    def of(self, terms: np.ndarray, count: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        return self.idf[terms] * count * (K1 + 1) / (count + K1 * (1 - B + B * length / self.mean))
+
+    def place(self, ids: np.ndarray) -> int:
+        """Where a document stands in the order of content."""
+        terms, count = np.unique(ids, return_counts=True)
+        drawn = terms[np.argsort(-self.draw[terms] * self.of(terms, count, len(ids)) ** 2, kind="stable")[:3]]
+        return sum((int(term) & 0xFFFFF) << shift for term, shift in zip(drawn, (40, 20, 0), strict=False))
+
+
 class ShardIndex:
-    """BM25 postings of one shard, by token id."""
+    """BM25 scores between the documents of one shard.
 
-    def __init__(self, documents: list[np.ndarray]):
+    Tokens of many documents are multiplied out for all pairs at once, the others have postings.
+    """
+
+    def __init__(self, documents: list[np.ndarray], weights: TokenWeights):
         found = [np.unique(ids, return_counts=True) for ids in documents]
         sizes = np.array([len(terms) for terms, _ in found])
         terms = np.concatenate([terms for terms, _ in found]).astype(np.int64)
         count = np.concatenate([n for _, n in found]).astype(np.float32)
-        owner = np.repeat(np.arange(len(documents), dtype=np.int32), sizes)
+        owner = np.repeat(np.arange(len(documents)), sizes)
         length = np.array([len(ids) for ids in documents], np.float32)
+        weight = weights.of(terms, count, length[owner])
+        frequent = np.bincount(terms) * 8 > len(documents)
+        often = frequent[terms]
+        table = np.zeros((len(documents), frequent.sum()), np.float32)
+        table[owner[often], np.cumsum(frequent)[terms[often]] - 1] = weight[often]
+        self.common = (table > 0).astype(np.float32) @ table.T
+        self.terms = [terms[~frequent[terms]] for terms, _ in found]
+        terms, owner, weight = terms[~often], owner[~often], weight[~often]
         order = np.argsort(terms, kind="stable")
-        frequency = np.bincount(terms)
-        idf = np.log1p((len(documents) - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-        norm = K1 * (1 - B + B * length / length.mean())
-        weight = idf[terms] * count * (K1 + 1) / (count + norm[owner])
-        self.terms = [terms for terms, _ in found]
-        self.first = np.concatenate([[0], np.cumsum(frequency)])
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(frequent)))])
         # in the types that bincount works with
         self.owner, self.weight = owner[order].astype(np.intp), weight[order].astype(np.float64)
         self.unused = np.ones(len(documents), bool)
@@ -56,10 +89,12 @@ class ShardIndex:
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents, the most similar to ``seed`` first."""
         terms = self.terms[seed]
-        runs = [slice(*run) for run in zip(self.first[terms].tolist(), self.first[terms + 1].tolist(), strict=True)]
-        owner = np.concatenate([self.owner[run] for run in runs])
-        weight = np.concatenate([self.weight[run] for run in runs])
-        scores = np.bincount(owner, weight, len(self.unused))
+        scores = self.common[seed].astype(np.float64)
+        if len(terms):
+            runs = [slice(*run) for run in zip(self.first[terms].tolist(), self.first[terms + 1].tolist(), strict=True)]
+            owner = np.concatenate([self.owner[run] for run in runs])
+            weight = np.concatenate([self.weight[run] for run in runs])
+            scores += np.bincount(owner, weight, len(self.unused))
         scores[~self.unused] = -1
         while (best := int(scores.argmax())) >= 0 and scores[best] >= 0:
             scores[best] = -1
@@ -85,8 +120,8 @@ class Packer:
             start, self.used = start + length, self.used + length
         return begun
 
-    def add_shard(self, doc_ids: list[int], documents: list[bytes]) -> None:
-        index = ShardIndex([np.frombuffer(ids, "<u4") for ids in documents])
+    def add_shard(self, doc_ids: list[int], documents: list[bytes], weights: TokenWeights) -> None:
+        index = ShardIndex([np.frombuffer(ids, "<u4") for ids in documents], weights)
         following: Iterator[int] = iter(())
         for first in range(len(documents)):
             if not index.unused[first]:
@@ -105,6 +140,52 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
+def token_weights(tokens: DataFrame) -> TokenWeights:
+    """Count in how many documents each token occurs, over the whole table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = np.zeros(1 << 16, np.int64)
+        for batch in pieces(batches, "ids"):
+            for ids in batch.column("ids").to_pylist():
+                terms = np.unique(np.frombuffer(ids, "<u4"))
+                if terms[-1] >= len(frequency):
+                    frequency = np.pad(frequency, (0, int(terms[-1])))
+                frequency[terms] += 1
+        terms = np.flatnonzero(frequency)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(frequency[terms])], ["term", "n"])
+
+    total, length = tokens.agg(F.count("*"), F.sum(F.length("ids") / 4)).first()
+    rows = tokens.select("ids").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    frequency = np.zeros(max((row.term for row in rows), default=0) + 1, np.int64)
+    frequency[[row.term for row in rows]] = [row.n for row in rows]
+    return TokenWeights(frequency, total, (length or 0) / max(total, 1))
+
+
+def encoded(docs: DataFrame, definition: str) -> DataFrame:
+    """The token ids of each document; ``position`` tells equal rows apart."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = worker_encoder(definition), END_ID.to_bytes(4, "little")
+        for batch in pieces(batches):
+            ids = [encoder.encode(text) + end for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    tokens = docs.mapInArrow(run, "doc_id long, ids binary")
+    return stored(tokens.withColumn("position", F.monotonically_increasing_id()))
+
+
+def in_order_of_content(tokens: DataFrame, weights: TokenWeights) -> DataFrame:
+    """Related documents close together, in ranges that also divide a large group of equal ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "ids"):
+            places = [weights.place(np.frombuffer(ids, "<u4")) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())], [*batch.schema.names, "place"])
+
+    placed = tokens.mapInArrow(run, "doc_id long, ids binary, position long, place long")
+    return placed.repartitionByRange("place", "position").sortWithinPartitions("place", "position")
+
+
 def pack(
     docs: DataFrame,
     size: int = SEQUENCE,
@@ -117,28 +198,29 @@ def pack(
     Every document ends with token 1, so null and empty texts are packed as that token alone.
     Repeated rows are packed once each; other columns are ignored.
     """
-    definition = read_tokenizer(tokenizer_dir)
+    tokens = encoded(id_and_text(docs, id_col, text_col), read_tokenizer(tokenizer_dir))
+    weights = token_weights(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = worker_encoder(definition), END_ID.to_bytes(4, "little")
         packer = Packer(TaskContext.get().partitionId() << 40, size)
         doc_ids: list[int] = []
         documents: list[bytes] = []
-        tokens = 0
-        for batch in pieces(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+        held = 0
+        for batch in pieces(batches, "ids"):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 doc_ids.append(doc_id)
-                documents.append(encoder.encode(text) + end)
-                tokens += len(documents[-1]) // 4
-                if len(documents) == SHARD_DOCUMENTS or tokens >= SHARD_TOKENS:
-                    packer.add_shard(doc_ids, documents)
-                    doc_ids, documents, tokens = [], [], 0
+                documents.append(ids)
+                held += len(ids) // 4
+                if len(documents) == SHARD_DOCUMENTS or held >= SHARD_TOKENS:
+                    packer.add_shard(doc_ids, documents, weights)
+                    doc_ids, documents, held = [], [], 0
                     yield packer.take()
         if documents:
-            packer.add_shard(doc_ids, documents)
+            packer.add_shard(doc_ids, documents, weights)
             yield packer.take()
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, SCHEMA)
+    # written once, as the bounds of the ranges can differ between two runs of the plan
+    return stored(in_order_of_content(tokens, weights).select("doc_id", "ids").mapInArrow(run, SCHEMA))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

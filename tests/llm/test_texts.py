@@ -86,6 +86,18 @@ def test_packing_holds_every_token_once(docs):
     assert next(r for r in rows if r.doc_id == 0).ids_crc32 == zlib.crc32(b"\1\0\0\0")
 
 
+def test_packing_joins_related_documents_stored_far_apart(spark):
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdefghiklmnoprstuvw"), 6)) for _ in range(4000)]
+    topics = [" ".join(rng.choice(words, 40)) for _ in range(1500)]
+    rows = [(i, f"{topics[i % 1500]} {prose(i, 4)}") for i in range(3000)]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), size=256).collect()
+    inside: dict = {}
+    for row in packed:
+        inside.setdefault(row.doc_id, set()).add(row.sequence_id)
+    assert sum(bool(inside[i] & inside[i + 1500]) for i in range(1500)) > 750
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = [prose(seed, 120).split() for seed in range(4)]
     texts = [" ".join([*words[:cut], "changed", *words[cut + 1 :]]) for words in base for cut in range(0, 120, 12)]
