@@ -21,7 +21,10 @@ def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null, empty or without a letter."""
-    found = language.identify(docs, language.fit(docs))
+    model = language.fit(docs)
+    if model is None:  # nothing to learn from: only texts without a letter are certain to have no language
+        return without(docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
+    found = language.identify(docs, model)
     return without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from liftlens.llm.batches import id_and_text, map_texts, read, training_sample
 
-#: Labelled texts used for fitting, at most, and the longest text that may be one of them.
+#: Labelled texts used for fitting, and their characters together, at most.
 TRAINING_TEXTS = 4_000
-TRAINING_CHARS = 20_000
+TRAINING_CHARS = 80_000_000
 LANDMARKS = 96
 #: N-grams are told apart by a hash of this many values.
 BUCKETS = 1 << 13

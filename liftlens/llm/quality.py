@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from liftlens.llm.batches import byte_view, id_and_text, pieces, read, training_sample
 from liftlens.llm.language import held_out
 
-#: Labelled texts used for fitting, at most, and the longest text that may be one of them.
+#: Labelled texts used for fitting, and their characters together, at most.
 TRAINING_TEXTS = 4_000
-TRAINING_CHARS = 20_000
+TRAINING_CHARS = 80_000_000
 WIDTH, STRIDE = 16, 8
 VECTOR, FILTERS = 8, 24
 #: Chunks multiplied at a time.
@@ -86,7 +86,8 @@ class ByteNetwork:
         chunks = np.concatenate(texts)
         sizes = np.array([len(x) for x in texts])
         starts = np.cumsum(sizes) - sizes
-        r = self.responses(chunks)
+        blocks = [slice(start, start + BLOCK) for start in range(0, len(chunks), BLOCK)]
+        r = np.concatenate([self.responses(chunks[block]) for block in blocks])
         top = np.maximum.reduceat(r, starts)
         pooled = np.concatenate([top, np.add.reduceat(r, starts) / sizes[:, None]], 1)
         z = np.clip(pooled @ self.p["out"] + self.p["shift"][0], -30, 30)
@@ -97,12 +98,15 @@ class ByteNetwork:
         for i, (start, size) in enumerate(zip(starts, sizes, strict=True)):
             dr[start + r[start : start + size].argmax(0), np.arange(FILTERS)] += dpool[i, :FILTERS]
         dr = (dr * (r > 0)).astype(np.float32)
-        x = self.p["bytes"][chunks].reshape(len(chunks), -1)
-        dx = (dr @ self.p["filters"].T).reshape(-1, VECTOR)
-        flat = chunks.reshape(-1)
-        dbytes = np.stack([np.bincount(flat, dx[:, k], 257) for k in range(VECTOR)], 1)
+        dbytes, dfilters = 0, 0
+        for block in blocks:
+            x = self.p["bytes"][chunks[block]].reshape(-1, WIDTH * VECTOR)
+            dx = (dr[block] @ self.p["filters"].T).reshape(-1, VECTOR)
+            flat = chunks[block].reshape(-1)
+            dbytes = dbytes + np.stack([np.bincount(flat, dx[:, k], 257) for k in range(VECTOR)], 1)
+            dfilters = dfilters + x.T @ dr[block]
         return {
-            "bytes": dbytes, "filters": x.T @ dr, "bias": dr.sum(0), "out": pooled.T @ dz, "shift": dz.sum(keepdims=True)
+            "bytes": dbytes, "filters": dfilters, "bias": dr.sum(0), "out": pooled.T @ dz, "shift": dz.sum(keepdims=True)
         }
 
 

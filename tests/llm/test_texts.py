@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from liftlens.llm import decontamination, language, likelihood, near_duplicates, packing, quality
 from liftlens.llm import repeated_passages, secrets, token_counts
 
@@ -160,6 +161,19 @@ def test_classifiers_on_held_out_rows(spark, sf_dir):
     assert held_out_share(scored, lambda r: r.predicted == labels[r.doc_id]) > 0.9
 
 
+def test_unlabelled_documents_stay_if_they_have_a_letter(spark, docs):
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect() if any(map(str.isalpha, r.text or ""))}
+
+
+def test_a_language_of_long_texts_is_learned(spark):
+    rows = [(i, prose(i, 30), "en") for i in range(20)]
+    rows += [(i, "één lift gaat niet omhoog " * 1000, "nl") for i in range(20, 24)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, language.fit(docs)).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
 def test_likelihood_counts(spark):
     docs = spark.createDataFrame([(1, "A b a"), (2, "b new"), (3, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in likelihood.score_texts(docs, docs.where("doc_id = 1")).collect()}
