@@ -9,7 +9,6 @@ text.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
@@ -30,9 +29,15 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run goes on across line breaks, as encoders wrap their output.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*(?:\r\n?|\n)[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+LINE = re.compile(r"\S+")
+URL_SAFE = str.maketrans("-_", "+/")
+#: No secret, encoded or not, is shorter than this many plain characters.
+PLAIN = re.compile(rb"[\t\n\r\x20-\x7e]{14}")
 #: A compressed run that inflates beyond this is reported in ``n_unopened`` instead of being read.
 MAX_INFLATED_BYTES = 32 << 20
+FAULTS = (zlib.error, OSError, EOFError, lzma.LZMAError)
 
 SCHEMA = (
     "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
@@ -117,59 +122,95 @@ def unescape(layer: Layer) -> Layer | None:
     return Layer("".join(out), layer, cuts, spans)
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """The content of compressed data, the data itself if it isn't compressed, None if too large."""
-    if data[:2] == b"\x1f\x8b" or (data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0):
-        stream = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        stream = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        stream = lzma.LZMADecompressor()
-    else:
-        return data
+class Decoded(Layer):
+    """The bytes of a base64 run, one character each, decoded from its character ``shift`` on."""
+
+    def __init__(self, data: bytes, parent: Layer, lines: list[tuple[int, int]], shift: int):
+        super().__init__(data.decode("latin-1"), parent)
+        self.lines, self.shift = lines, shift
+
+    def _up(self, position: int) -> tuple[int, int]:
+        first = self.shift + position // 3 * 4  # three bytes come from four characters
+        return in_text(self.lines, first), in_text(self.lines, min(first + 4, self.lines[-1][0]) - 1) + 1
+
+
+def in_text(lines: list[tuple[int, int]], at: int) -> int:
+    """Where a character of a joined run stands; ``lines`` has each line's start in the run and the text."""
+    joined, start = lines[bisect_right(lines, at, key=lambda line: line[0]) - 1]
+    return start + at - joined
+
+
+def _inflater(head: bytes):
+    """A decompressor for data that begins like this; None if it isn't compressed."""
+    if head[:2] == b"\x1f\x8b" or (len(head) > 1 and head[0] & 143 == 8 and int.from_bytes(head[:2]) % 31 == 0):
+        return zlib.decompressobj(47)
+    if head[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    if head[:6] == b"\xfd7zXZ\x00":
+        return lzma.LZMADecompressor()
+    return None
+
+
+def inflate(data: bytes) -> Iterator[bytes | None]:
+    """The content of compressed data, None if it is too large."""
     try:
-        content = stream.decompress(data, MAX_INFLATED_BYTES + 1)
-    except (zlib.error, OSError, lzma.LZMAError):
-        return data
-    return content if len(content) <= MAX_INFLATED_BYTES else None
+        content = _inflater(data).decompress(data, MAX_INFLATED_BYTES + 1)
+    except FAULTS:
+        return
+    yield content if len(content) <= MAX_INFLATED_BYTES else None
+
 
+def decode_runs(layer: Layer) -> Iterator[Layer | None]:
+    """Layers for what the base64 runs hold; None for content that was too large to open.
 
-def decode_runs(layer: Layer) -> tuple[list[Layer], int]:
-    """A layer for each base64 run that holds text, and how many were too large to open."""
-    found, unopened = [], 0
+    A run can begin with other text, such as the path of a URL. So it is decoded from each of its
+    first four characters on, and compressed data may begin behind any separator or line break.
+    """
     for match in BASE64.finditer(layer.text):
-        run = match[0].rstrip("=")
-        run = run[: len(run) - (len(run) % 4 == 1)]
-        try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-            content = _inflate(data)
-            if content is None:
-                unopened += 1
+        lines, size, starts, parts = [], 0, [0], []
+        for line in LINE.finditer(layer.text, *match.span()):
+            lines.append((size, line.start()))
+            starts += [size, *(size + k + 1 for k, char in enumerate(line[0]) if char in "/_-")]
+            size += len(line[0])
+            parts.append(line[0])
+        lines.append((size, match.end()))
+        run = "".join(parts).rstrip("=").translate(URL_SAFE)
+        for shift in range(4):
+            data = decoded(run[shift:])
+            if PLAIN.search(data):
+                yield Decoded(data, layer, lines, shift)
+        for start in sorted(set(starts)):
+            head = decoded(run[start : start + 4096])
+            if not (stream := _inflater(head)):
                 continue
-            text = content.decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if not text.isprintable() and not "".join(text.split()).isprintable():
-            continue
-        start = match.start()
-        if content is data:  # three bytes come from four characters
-            cuts, spans, at = [], [], 0
-            for i, char in enumerate(text):
-                size = len(char.encode())
-                cuts.append(i)
-                spans.append((start + at // 3 * 4, min(start + (at + size - 1) // 3 * 4 + 4, match.end())))
-                at += size
-        else:
-            cuts, spans = [0], [(start, match.end())]
-        found.append(Layer(text, layer, cuts, spans))
-    return found, unopened
+            try:
+                stream.decompress(head, 4096)
+            except FAULTS:
+                continue
+            for content in inflate(decoded(run[start:])):
+                if content is None:
+                    yield None
+                elif PLAIN.search(content):
+                    yield Layer(content.decode("latin-1"), layer, [0], [(in_text(lines, start), match.end())])
+
+
+def decoded(run: str) -> bytes:
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
 def find_all(text: str) -> tuple[set[tuple[int, int, int]], int, int]:
     """Secrets of a text and of all layers inside it; the numbers of layers read and not opened."""
-    found, work, seen, unopened = set(), [Layer(text)], set(), 0
+    found, work, seen, unopened = set(), [iter([Layer(text)])], set(), 0
     while work:
-        layer = work.pop()
+        try:
+            layer = next(work[-1])
+        except StopIteration:
+            work.pop()
+            continue
+        if layer is None:
+            unopened += 1
+            continue
         where = layer.original(0, len(layer.text)) if layer.text else (0, 0)
         key = (where, hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest())
         if key in seen:  # the same text at the same place: a cycle, or reached in another order
@@ -179,10 +220,8 @@ def find_all(text: str) -> tuple[set[tuple[int, int, int]], int, int]:
             start, end = layer.original(start, end)
             found.add((start, kind, end))
         if plain := unescape(layer):
-            work.append(plain)
-        inner, closed = decode_runs(layer)
-        work += inner
-        unopened += closed
+            work.append(iter([plain]))
+        work.append(decode_runs(layer))
     return found, len(seen), unopened
 
 

@@ -65,6 +65,17 @@ def test_secrets_in_nested_layers_map_to_the_text():
     assert secrets.scan("Token: 'abcdefgh' token=short AKIAABCDEFGHIJKL") == [(0, 0, 16), (30, 1, 46)]
 
 
+def test_secrets_in_wrapped_and_prefixed_base64():
+    # made up for the test
+    secret = " ".join(f"line {i * 7919}" for i in range(40)) + " password=hunter2hunter2"
+    for data in (secret.encode(), gzip.compress(secret.encode())):
+        wrapped, plain = base64.encodebytes(data).decode(), base64.b64encode(data).decode()
+        for hidden in (wrapped, wrapped.replace("\n", "\r\n"), f"https://example.com/cb/{plain}", f"key_{plain}"):
+            text = f"see {hidden} here"
+            spans = secrets.find_all(text)[0]
+            assert spans and all(4 <= start < end <= 4 + len(hidden) for start, _, end in spans)
+
+
 def test_token_counts_match_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
