@@ -35,8 +35,10 @@ LINE = re.compile(r"\S+")
 URL_SAFE = str.maketrans("-_", "+/")
 #: No secret, encoded or not, is shorter than this many plain characters.
 PLAIN = re.compile(rb"[\t\n\r\x20-\x7e]{14}")
-#: A compressed run that inflates beyond this is reported in ``n_unopened`` instead of being read.
-MAX_INFLATED_BYTES = 32 << 20
+#: Compressed content is read in pieces of this size, which share at least so many bytes.
+PIECE_BYTES, OVERLAP = 32 << 20, 4096
+#: Characters of encoded runs.
+ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n"
 FAULTS = (zlib.error, OSError, EOFError, lzma.LZMAError)
 
 SCHEMA = (
@@ -152,12 +154,29 @@ def _inflater(head: bytes):
 
 
 def inflate(data: bytes) -> Iterator[bytes | None]:
-    """The content of compressed data, None if it is too large."""
-    try:
-        content = _inflater(data).decompress(data, MAX_INFLATED_BYTES + 1)
-    except FAULTS:
-        return
-    yield content if len(content) <= MAX_INFLATED_BYTES else None
+    """The content of compressed data, all members in turn, in pieces up to the first fault.
+
+    A piece repeats the end of the one before it, with any encoded run that was cut there. None
+    stands for such a run that is too long to be held.
+    """
+    kept = b""
+    while stream := _inflater(data):
+        while not stream.eof:
+            try:
+                part = stream.decompress(data, PIECE_BYTES)
+            except FAULTS:
+                return
+            data = getattr(stream, "unconsumed_tail", b"")
+            if not part:
+                break
+            part = kept + part
+            yield part
+            run = len(part) - len(part.rstrip(ENCODED))
+            if run > PIECE_BYTES:
+                yield None
+                run = 0
+            kept = part[-max(run + OVERLAP, OVERLAP) :]
+        data = stream.unused_data.lstrip(b"\0")
 
 
 def decode_runs(layer: Layer) -> Iterator[Layer | None]:

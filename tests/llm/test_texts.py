@@ -76,6 +76,16 @@ def test_secrets_in_wrapped_and_prefixed_base64():
             assert spans and all(4 <= start < end <= 4 + len(hidden) for start, _, end in spans)
 
 
+def test_secrets_beside_unprintable_characters_and_in_all_members():
+    # made up for the test
+    secret = b"password=hunter2hunter2"
+    members = gzip.compress(b"first") + gzip.compress(secret)
+    large = gzip.compress(b"some text. " * (4 << 20) + secret)
+    for data in (b"\xef\xbb\xbf" + secret, b"A=1\0" + secret + b"\0B=2", b"\x1b[1m" + secret, members, large):
+        found, _, unopened = secrets.find_all(base64.b64encode(data).decode())
+        assert found and not unopened
+
+
 def test_token_counts_match_the_tokenizer(docs):
     from tokenizers import Tokenizer
 
