@@ -3,12 +3,15 @@
 Lookup exports are dropped into more than one folder over time. For every
 known file stem the copy with the latest modification time wins; on equal
 times the folder listed first wins, then the path. Only file metadata is
-listed (the ``binaryFile`` source does not read contents unless asked).
+listed (the ``binaryFile`` source does not read contents unless asked). A copy
+is one file or, as Spark writes large tables, a folder of parts with a file's name.
 """
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Iterable, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,14 +31,22 @@ KNOWN_LOOKUP_STEMS = (
 
 
 def list_files(spark: SparkSession, folders: Sequence[str], pattern: str = "*.csv") -> DataFrame:
-    """``(path, modified, folder_rank)`` of the matching files; missing folders are skipped."""
+    """``(path, modified, folder_rank)`` of the matching files; missing folders are skipped.
+
+    A matching folder of parts counts as one file, as new as its newest part.
+    """
     parts = []
     for rank, folder in enumerate(folders):
         try:
-            listing = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+            listing = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{pattern}")
         except AnalysisException:
             continue
-        parts.append(listing.select(uri_to_path(F.col("path")).alias("path"), F.col("modificationTime").alias("modified"), F.lit(rank).alias("folder_rank")))
+        path = uri_to_path(F.col("path"))
+        parent = F.regexp_extract(path, "([^/]*)/[^/]*$", 1)
+        is_part = parent.rlike("^" + fnmatch.translate(pattern)) & (parent != PurePosixPath(folder).name)
+        copy = F.when(is_part, F.regexp_replace(path, "/[^/]*$", "")).otherwise(path)
+        files = listing.groupBy(copy.alias("path")).agg(F.max("modificationTime").alias("modified"))
+        parts.append(files.withColumn("folder_rank", F.lit(rank)))
     if not parts:
         return spark.createDataFrame([], "path string, modified timestamp, folder_rank int")
     out = parts[0]

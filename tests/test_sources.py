@@ -15,6 +15,7 @@ from liftlens.plans import enrichment, process
 from liftlens.operators.schema import union_with_source
 from liftlens.operators.status_analytics import forecast_next_month, monthly_counts
 from liftlens.sources.catalog import folder_catalog
+from liftlens.sources.lookup_files import load_latest_lookups
 
 
 def test_folder_catalog_later_file_wins_and_skips(spark):
@@ -91,3 +92,15 @@ def test_monthly_counts_fill_gaps(spark):
     assert [(m.month, n) for m, n in dense] == [(1, 10), (2, 14), (3, 0), (4, 0), (5, 15)]
     fc = forecast_next_month(monthly_counts(df)).first()
     assert (fc.month, fc.forecast) == (dt.date(2025, 6, 1), 18)
+
+
+def test_a_folder_of_parts_is_one_lookup_copy(spark, tmp_path):
+    old, new = tmp_path / "old", tmp_path / "new" / "iso_location_202602161022.csv"
+    old.mkdir()
+    new.mkdir(parents=True)
+    (old / "iso_location_202501010000.csv").write_text("id,title\n1,a\n")
+    os.utime(old / "iso_location_202501010000.csv", (1, 1))
+    for part in range(2):
+        (new / f"part-{part}.csv").write_text(f"id,title\n{part},b\n")
+    found = load_latest_lookups(spark, [str(old), str(tmp_path / "new")])
+    assert sorted(row.id for row in found["iso_location"].collect()) == [0, 1]
