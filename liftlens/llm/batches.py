@@ -75,7 +75,7 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def training_sample(labelled: DataFrame, text_col: str, label_col: str, rows: int, chars: int) -> list:
-    """At most ``rows`` whole texts with their labels, of ``chars`` characters together, for a classifier.
+    """At most ``rows`` different whole texts with their labels, of ``chars`` characters together, for a classifier.
 
     Texts are chosen by their hash, so the choice does not depend on how the table is split. One that
     no longer fits is passed over; if none fits at all, the shortest is taken.
@@ -84,10 +84,11 @@ def training_sample(labelled: DataFrame, text_col: str, label_col: str, rows: in
     usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
         F.col("label").isNotNull() & F.col("text").isNotNull()
     )
-    share = min(1.0, 1.5 * rows / max(usable.count(), 1))
+    different = usable.agg(F.approx_count_distinct(order)).first()[0]
+    share = min(1.0, 1.5 * rows / max(different, 1))
     sampled = usable.where(F.pmod(order, F.lit(1 << 30)) <= int(share * (1 << 30)))
     sizes = sampled.select(order.alias("key"), "label", F.length("text").alias("size"))
-    found = sizes.orderBy("key", "label").limit(rows).collect()
+    found = sizes.distinct().orderBy("key", "label").limit(rows).collect()
     picked, left = [], chars
     for row in found:
         if row.size <= left:
@@ -95,5 +96,5 @@ def training_sample(labelled: DataFrame, text_col: str, label_col: str, rows: in
             left -= row.size
     if found and not picked:
         picked = [min(found, key=lambda row: row.size).key]
-    chosen = sampled.where(order.isin(list(set(picked))))
+    chosen = sampled.where(order.isin(list(set(picked)))).dropDuplicates(["text", "label"])
     return chosen.orderBy(order, "label").limit(len(picked)).collect()

@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from liftlens.llm import decontamination, language, likelihood, near_duplicates, packing, quality
 from liftlens.llm import repeated_passages, secrets, token_counts
+from liftlens.llm.batches import training_sample
 
 WORDS = "stair lift rail motor seat remote battery charger joint sensor track bolt hinge panel switch cable".split()
 SCHEMA = "doc_id long, text string, lang string, size int, spans string, component string"
@@ -187,6 +188,13 @@ def test_unlabelled_documents_stay_if_they_have_a_letter(spark, docs):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect() if any(map(str.isalpha, r.text or ""))}
 
 
+def test_copies_take_one_place_in_a_training_sample(spark):
+    rows = [(prose(i, 20), "en") for i in range(40)] + [("copied text", "en")] * 400
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    sample = training_sample(labelled, "text", "lang", 100, 1_000_000)
+    assert sorted(row.text for row in sample) == sorted({text for text, _ in rows})
+
+
 def test_a_language_of_long_texts_is_learned(spark):
     rows = [(i, prose(i, 30), "en") for i in range(20)]
     rows += [(i, "één lift gaat niet omhoog " * 1000, "nl") for i in range(20, 24)]
