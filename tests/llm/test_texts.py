@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from liftlens.llm import decontamination, language, likelihood, near_duplicates, packing, quality
-from liftlens.llm import repeated_passages, secrets, token_counts
+from liftlens.llm import decontamination, infilling, language, licenses, likelihood, near_duplicates, packing
+from liftlens.llm import quality, repeated_passages, secrets, token_counts
 from liftlens.llm.batches import training_sample
 
 WORDS = "stair lift rail motor seat remote battery charger joint sensor track bolt hinge panel switch cable".split()
@@ -42,6 +42,8 @@ OPERATORS = {
     "likelihood": lambda d: likelihood.score_texts(d, d),
     "near duplicates": near_duplicates.find_near_duplicates,
     "passages": repeated_passages.remove_repeats,
+    "infilling": infilling.fill_in_middle,
+    "licenses": licenses.find_licenses,
 }
 
 
