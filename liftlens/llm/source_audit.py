@@ -23,7 +23,7 @@ from liftlens.llm.batches import byte_view, pieces, read, share_library, stored
 
 SCALE = 1_000_000_000
 #: Entries of a table of sources and terms that one task compares at a time.
-TABLE_ENTRIES = 1 << 22
+TABLE_ENTRIES = 1 << 18
 
 _CODES = np.arange(256)
 #: Bytes of terms: A-Z, a-z and all bytes of other letters and signs outside ASCII.
