@@ -80,3 +80,10 @@ def reliable_checkpoint(df):
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared work folder for one job run."""
     return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_table(df, name: str):
+    """Write ``df`` to the shared work folder and read it from there: each row is computed once."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

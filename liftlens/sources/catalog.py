@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.sources.csv_exports import read_csv_folder, uri_to_path
+from liftlens.functions.files import uri_to_path
+from liftlens.sources.csv_exports import read_csv_folder
 from liftlens.sources.mixed_files import read_workbooks
 
 # File-name prefixes that are not datasets: office lock files and the status mapping.

@@ -1,10 +1,9 @@
 """Folders of CSV exports of unknown shape: separator guessing, typing, union.
 
-Every file's separator is guessed from its header line. Files are grouped by
-(separator, header) and each group is read by one distributed CSV scan with
-all values as text; the groups are unioned by column name with the file stem
-as ``source_file``. Column types are then chosen from one aggregate pass over
-the union: long when every non-null value is an integer, double when every
+Files are read in parallel, also inside one large file (see ``csv_records``).
+Every file's separator is guessed from its header. All values are read as text
+and unioned by column name with the file stem as ``source_file``. Column types
+are then chosen from one aggregate pass over the union: long when every non-null value is an integer, double when every
 value is a number, otherwise text, and text columns with a date-like name
 become timestamps when most values parse.
 """
@@ -12,17 +11,17 @@ become timestamps when most values parse.
 from __future__ import annotations
 
 import csv
-import glob
 import io
-import os
-import shutil
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftlens.functions.files import file_stem
 from liftlens.operators.schema import TIMESTAMP_HINTS, infer_timestamps
-from liftlens.session import new_output_dir
+from liftlens.session import new_output_dir, stored_table
+from liftlens.sources.csv_records import read_csv_records
+from liftlens.sources.storage import join_parts
 
 # Separators tried on a header line, most common first.
 SEPARATORS = (",", ";", "\t", "|")
@@ -64,34 +63,6 @@ def is_number(c: Column) -> Column:
     return c.rlike(_NUMBER) & c.try_cast("double").isNotNull()
 
 
-def header_lines(spark: SparkSession, folder: str | list[str], pattern: str = "*.csv") -> DataFrame:
-    """``(path, header)``: the first line of every matching file.
-
-    Only rows of each file's first split are kept, and the first of them in
-    scan order is the header, so no file is gathered into one task.
-    """
-    paths = folder if isinstance(folder, list) else [folder]
-    lines = spark.read.option("pathGlobFilter", pattern).text(paths).select(
-        uri_to_path(F.col("_metadata.file_path")).alias("path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.col("value"),
-        F.monotonically_increasing_id().alias("_rid"),
-    )
-    return lines.where(F.col("_start") == 0).groupBy("path").agg(F.min_by("value", "_rid").alias("header"))
-
-
-def uri_to_path(uri: Column) -> Column:
-    """A readable path from a file URI (Spark lists files percent-encoded); keeps literal ``+``."""
-    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
-
-
-def file_stem(path: Column) -> Column:
-    """File name without folder and extension, percent-decoding kept literal ``+``."""
-    name = F.regexp_extract(path, r"([^/]*)$", 1)
-    decoded = F.url_decode(F.regexp_replace(name, r"\+", "%2B"))
-    return F.regexp_replace(decoded, r"\.[^.]*$", "")
-
-
 def null_tokens(c: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """NULL for empty fields and missing-value tokens, else the value."""
     return F.when((c == "") | F.trim(c).isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
@@ -101,42 +72,46 @@ def read_csv_folder(
     spark: SparkSession,
     folder: str | list[str],
     pattern: str = "*.csv",
-    multiline: bool = True,
     hints: Sequence[str] = TIMESTAMP_HINTS,
     source_col: str = "source_file",
 ) -> DataFrame:
-    """Read, type and union every CSV file of a folder (see the module notes).
-
-    ``multiline`` allows quoted line breaks; such files cannot be split, so
-    turn it off for large exports without them.
-    """
-    headers = header_lines(spark, folder, pattern).collect()
-    groups: dict[tuple[str, str], list[str]] = {}
-    for r in headers:
-        sep = guess_separator(r["header"])
-        groups.setdefault((sep, r["header"]), []).append(r["path"])
-    if not groups:
+    """Read, type and union every CSV file of a folder (see the module notes)."""
+    records = read_csv_records(spark, folder, pattern)
+    # a file's first record is its header
+    headers = records.where("part = 0").groupBy("path").agg(F.min_by("record", "line").alias("header"), F.min("line").alias("head")).collect()
+    if not headers:
         raise FileNotFoundError(f"no {pattern} files in {folder}")
-    parts = []
-    for (sep, header), paths in sorted(groups.items()):
-        names = column_names(next(csv.reader(io.StringIO(header), delimiter=sep)))
-        schema = ", ".join(f"`{n}` string" for n in names)
-        df = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("sep", sep)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("multiLine", multiline)
-            .option("mode", "PERMISSIVE")
-            .csv(paths)
-        )
-        df = df.select(*[null_tokens(F.col(f"`{n}`")).alias(n) for n in names], file_stem(F.col("_metadata.file_path")).alias(source_col))
-        parts.append(df)
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p, allowMissingColumns=True)
-    return infer_timestamps(type_text_columns(union, exclude=[source_col]), hints)
+    files, union = [], {}
+    shapes: dict[tuple[str, str], list[str]] = {}
+    for row in sorted(headers):
+        header = row.header.removeprefix("\ufeff")
+        separator = guess_separator(header)
+        if (separator, header) not in shapes:
+            names = column_names(next(csv.reader(io.StringIO(header, newline=""), delimiter=separator)))
+            shapes[separator, header] = names
+            union |= {name.lower(): name for name in names if name.lower() not in union}
+        files.append((row.path, row["head"], separator, [name.lower() for name in shapes[separator, header]]))
+    # where each column of the union stands in a file; NULL if the file lacks it
+    places = [(path, head, sep, [own.index(n) if n in own else None for n in union]) for path, head, sep, own in files]
+    known = spark.createDataFrame(places, "path string, head long, separator string, places array<int>")
+    rows = records.join(known, "path").where("part > 0 or line > head")
+    width = max(len(cols) for cols in shapes.values())
+    values = F.lit(None).cast("array<string>")
+    for separator in sorted({sep for sep, _ in shapes}):
+        values = F.when(F.col("separator") == separator, split_record(F.col("record"), separator, width)).otherwise(values)
+    table = rows.select("path", "places", values.alias("values")).select(
+        *[null_tokens(F.get("values", F.col("places")[i])).alias(name) for i, name in enumerate(union.values())],
+        file_stem(F.col("path")).alias(source_col),
+    )
+    return infer_timestamps(type_text_columns(stored_table(table, "csv-rows"), exclude=[source_col]), hints)
+
+
+def split_record(record: Column, separator: str, width: int) -> Column:
+    """The values of a CSV record as an array of ``width`` texts."""
+    fields = [f"c{i}" for i in range(width)]
+    options = {"sep": separator, "quote": '"', "escape": '"', "multiLine": "true"}
+    parsed = F.from_csv(record, ", ".join(f"{field} string" for field in fields), options)
+    return F.array(*[parsed[field] for field in fields])
 
 
 def type_text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
@@ -168,74 +143,37 @@ def type_text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     return df.withColumns(casts) if casts else df
 
 
-def write_csv(df: DataFrame, out_dir: str) -> None:
-    """Write ``df`` as UTF-8 CSV part files with a header (distributed).
+#: Values holding the separator, quotes or line breaks are quoted, with quotes doubled; NULL is an
+#: empty field; timestamps keep microseconds.
+WRITTEN = {
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
-    Values holding the separator, quotes or line breaks are quoted, with
-    quotes doubled; NULL is an empty field; timestamps keep microseconds.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(out_dir)
-    )
+
+def write_csv(df: DataFrame, out_dir: str) -> None:
+    """Write ``df`` as UTF-8 CSV part files with a header (distributed)."""
+    df.write.mode("overwrite").options(header=True, **WRITTEN).csv(out_dir)
 
 
 def write_single_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as one UTF-8 CSV file with a header at a local ``path``.
+    """Write ``df`` as one UTF-8 CSV file with a header, on any storage that Spark can write.
 
-    Rows are formatted and written in parallel as headerless parts; the parts
-    are then appended in partition order behind the header, streamed in
-    fixed-size blocks (no part is held in memory).
+    Rows are formatted and written in parallel as parts without a header, which then become one file.
     """
-    spark = df.sparkSession
-    parts_dir = new_output_dir(spark, "csv-parts")
-    scheme = parts_dir.split(":", 1)[0] if ":" in parts_dir.split("/", 1)[0] else "file"
-    if scheme != "file":
-        raise ValueError(
-            f"single-file assembly needs a local or mounted work folder, not {scheme}:; use write_csv for a folder of parts"
-        )
-    (
-        df.write.mode("overwrite")
-        .option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(parts_dir)
-    )
-    local_parts = parts_dir.removeprefix("file:")
+    parts = new_output_dir(df.sparkSession, "csv-parts")
+    df.write.options(header=False, **WRITTEN).csv(parts)
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(df.columns)
-    with open(path, "w", encoding="utf-8", newline="") as out:
-        out.write(header.getvalue())
-        for part in sorted(glob.glob(os.path.join(local_parts, "part-*"))):
-            with open(part, encoding="utf-8", newline="") as src:
-                shutil.copyfileobj(src, out, 1 << 20)
+    join_parts(df.sparkSession, parts, path, header.getvalue().encode())
     return path
 
 
 def read_exported_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a file written by ``write_single_csv`` back with the original schema."""
-    return (
-        spark.read.schema(like.schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
+    return spark.read.schema(like.schema).options(header=True, multiLine=True, **WRITTEN).csv(path)

@@ -1,6 +1,6 @@
 """Lookup files kept in several folders: pick the newest copy of each and load it.
 
-Lookup exports are dropped into more than one folder over time. For every
+Lookup exports, CSV files or workbooks, are dropped into more than one folder over time. For every
 known file stem the copy with the latest modification time wins; on equal
 times the folder listed first wins, then the path. Only file metadata is
 listed (the ``binaryFile`` source does not read contents unless asked). A copy
@@ -9,7 +9,6 @@ is one file or, as Spark writes large tables, a folder of parts with a file's na
 
 from __future__ import annotations
 
-import fnmatch
 from collections.abc import Iterable, Sequence
 from pathlib import PurePosixPath
 
@@ -17,7 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from liftlens.sources.csv_exports import file_stem, read_csv_folder, uri_to_path
+from liftlens.functions.files import file_stem, uri_to_path
+from liftlens.sources.csv_exports import read_csv_folder
+from liftlens.sources.mixed_files import read_workbooks
 
 # Stems of the lookup and bridge exports of the service system.
 KNOWN_LOOKUP_STEMS = (
@@ -30,10 +31,10 @@ KNOWN_LOOKUP_STEMS = (
 )
 
 
-def list_files(spark: SparkSession, folders: Sequence[str], pattern: str = "*.csv") -> DataFrame:
+def list_files(spark: SparkSession, folders: Sequence[str], pattern: str = "*.{csv,xlsx}", part_folder: str = r"\.csv$") -> DataFrame:
     """``(path, modified, folder_rank)`` of the matching files; missing folders are skipped.
 
-    A matching folder of parts counts as one file, as new as its newest part.
+    A folder of parts whose name matches ``part_folder`` counts as one file, as new as its newest part.
     """
     parts = []
     for rank, folder in enumerate(folders):
@@ -43,7 +44,7 @@ def list_files(spark: SparkSession, folders: Sequence[str], pattern: str = "*.cs
             continue
         path = uri_to_path(F.col("path"))
         parent = F.regexp_extract(path, "([^/]*)/[^/]*$", 1)
-        is_part = parent.rlike("^" + fnmatch.translate(pattern)) & (parent != PurePosixPath(folder).name)
+        is_part = parent.rlike(part_folder) & (parent != PurePosixPath(folder).name)
         copy = F.when(is_part, F.regexp_replace(path, "/[^/]*$", "")).otherwise(path)
         files = listing.groupBy(copy.alias("path")).agg(F.max("modificationTime").alias("modified"))
         parts.append(files.withColumn("folder_rank", F.lit(rank)))
@@ -80,4 +81,9 @@ def latest_copies(listing: DataFrame, stems: Iterable[str] | None = KNOWN_LOOKUP
 def load_latest_lookups(spark: SparkSession, folders: Sequence[str], stems: Iterable[str] | None = KNOWN_LOOKUP_STEMS) -> dict[str, DataFrame]:
     """Stem -> typed DataFrame of the newest copy of each lookup file."""
     chosen = latest_copies(list_files(spark, folders), stems).collect()
-    return {r["stem"]: read_csv_folder(spark, [r["path"]]).drop("source_file") for r in chosen}
+    return {r["stem"]: read_copy(spark, r["path"]).drop("source_file") for r in chosen}
+
+
+def read_copy(spark: SparkSession, path: str) -> DataFrame:
+    """One lookup file, or folder of parts, as a typed table."""
+    return read_workbooks(spark, [path]) if path.lower().endswith(".xlsx") else read_csv_folder(spark, [path])

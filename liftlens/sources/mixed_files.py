@@ -18,10 +18,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftlens.functions.files import uri_to_path
 from liftlens.functions.time import DAY_FIRST_FORMATS, MONTH_FIRST_FORMATS, parse_text_timestamp
 from liftlens.operators.schema import TIMESTAMP_HINTS
 from liftlens.session import new_output_dir, reliable_checkpoint
-from liftlens.sources.csv_exports import column_names, guess_separator, is_integer, is_number, null_tokens, uri_to_path
+from liftlens.sources.csv_exports import column_names, guess_separator, is_integer, is_number, null_tokens
 from liftlens.sources.workbooks import sheet_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,10 +12,12 @@ from liftlens.functions.time import calendar_columns
 from liftlens.operators.filters import ReportFilter, apply_report_filter, with_data_bounds
 from liftlens.operators.process import distinct_asset_tokens
 from liftlens.plans import enrichment, process
+from liftlens.plans.exports import lookup_refresh
 from liftlens.operators.schema import union_with_source
 from liftlens.operators.status_analytics import forecast_next_month, monthly_counts
 from liftlens.sources.catalog import folder_catalog
 from liftlens.sources.lookup_files import load_latest_lookups
+from tests.test_mixed_files import HEADER, workbook
 
 
 def test_folder_catalog_later_file_wins_and_skips(spark):
@@ -104,3 +106,20 @@ def test_a_folder_of_parts_is_one_lookup_copy(spark, tmp_path):
         (new / f"part-{part}.csv").write_text(f"id,title\n{part},b\n")
     found = load_latest_lookups(spark, [str(old), str(tmp_path / "new")])
     assert sorted(row.id for row in found["iso_location"].collect()) == [0, 1]
+
+
+def test_the_newest_lookup_copy_may_be_a_workbook(spark, odd_dir):
+    found = {r.stem: r for r in lookup_refresh(spark, odd_dir).collect()}
+    assert {stem: r.path for stem, r in found.items()} == {
+        "link_report_asset": "lookups/link_report_asset.xlsx", "link_report_log_type": "lookups/service/link_report_log_type.csv",
+        "location": "lookups/location.xlsx", "log_type": "lookups/service/datasheets/log_type.csv",
+        "observation": "lookups/service/datasheets/observation.csv", "product_status": "lookups/service/product_status.csv",
+    }
+    assert found["location"].rows > 10 and found["location"].columns >= 2
+
+
+def test_a_workbook_in_a_lookup_folder_is_loaded(spark, tmp_path):
+    (tmp_path / "iso_location_1.csv").write_text("id,title\n1,a\n")
+    os.utime(tmp_path / "iso_location_1.csv", (1, 1))
+    (tmp_path / "iso_location_2.xlsx").write_bytes(workbook(HEADER + '<row r="2"><c r="A2"><v>7</v></c></row>'))
+    assert [r.id for r in load_latest_lookups(spark, [str(tmp_path)])["iso_location"].collect()] == [7]
