@@ -19,10 +19,6 @@ from liftlens.operators.schema import DATETIME, NUMERIC, TEXT, columns_of_class
 
 # Distribution points of the numeric summary.
 SUMMARY_PERCENTILES = {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-# Columns with an approximate distinct count above this are surely above any
-# category limit used here, so their exact count is skipped.
-APPROX_DISTINCT_CUTOFF = 5_000
-
 
 def _unpivot(df: DataFrame, columns: Sequence[str], value_type: str = "string") -> DataFrame:
     """``(column, value)`` rows, one per input row and column."""
@@ -35,10 +31,26 @@ def null_count_expr(columns: Sequence[str]) -> Column:
     return sum((F.col(c).isNull().cast("long") for c in columns), F.lit(0).cast("long"))
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that tell rows apart: equal rows share them, NULL being equal to NULL.
+
+    Two hashes read the values in opposite order. Which values are NULL is part of both, since hashes
+    pass over NULLs. Among a trillion different rows, the chance that any two agree is below 1e-14.
+    """
+    columns = list(columns)
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns]) if columns else F.lit("")
+    return F.struct(
+        F.xxhash64(nulls, *[F.col(c) for c in columns]).alias("forward"), F.xxhash64(*[F.col(c) for c in reversed(columns)], nulls).alias("backward")
+    )
+
+
 def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows minus distinct rows over ``columns`` (NULL equals NULL); one row."""
-    cols = list(columns or df.columns)
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k"))
+    """Rows minus distinct rows over ``columns`` (NULL equals NULL); one row.
+
+    Only fingerprints are grouped, so long texts stay where they are.
+    """
+    prints = df.select(fingerprint(columns or df.columns).alias("_print"))
+    grouped = prints.groupBy("_print").agg(F.count(F.lit(1)).alias("_k"))
     return grouped.agg(F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 
@@ -47,15 +59,14 @@ def dataset_summary(df: DataFrame, dataset_col: str = "source_file") -> DataFram
     shares rounded half to even at 2 decimals, 0 for no rows) and the number of
     numeric, datetime and text columns among the dataset's other columns.
 
-    One shuffle groups identical rows (copies collapse map-side); the per-row
+    One shuffle groups the rows' fingerprints (copies collapse map-side); the per-row
     counts then roll up to the few datasets.
     """
     cols = [c for c in df.columns if c != dataset_col]
     k = len(cols)
-    grouped = df.groupBy(dataset_col, *cols).agg(F.count(F.lit(1)).alias("_k")).select(
-        dataset_col, "_k", null_count_expr(cols).alias("_nulls")
-    )
-    per = grouped.groupBy(F.col(dataset_col).alias("dataset")).agg(
+    prints = df.select(F.col(dataset_col).alias("dataset"), fingerprint(cols).alias("_print"), null_count_expr(cols).alias("_nulls"))
+    grouped = prints.groupBy("dataset", "_print").agg(F.count(F.lit(1)).alias("_k"), F.first("_nulls").alias("_nulls"))
+    per = grouped.groupBy("dataset").agg(
         F.sum("_k").alias("rows"),
         F.sum(F.col("_k") - 1).alias("duplicate_rows"),
         F.sum(F.col("_k") * F.col("_nulls")).alias("missing_cells"),
@@ -121,24 +132,41 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def distinct_counts(df: DataFrame, columns: Sequence[str], at_most: int | None = None) -> DataFrame:
-    """``(column, n_distinct)``: exact distinct non-null values per column.
+def few_values(df: DataFrame, columns: Sequence[str], at_most: int) -> DataFrame:
+    """``(column, value)``: the distinct non-null texts of each column, as far as they matter.
 
-    With ``at_most``, columns whose approximate count is far above the limit
-    are dropped first, so the exact count only runs on the plausible columns.
+    A task stops collecting a column's values once it has more than ``at_most``. So a column with more
+    values than that still shows more here, and all others show every one.
     """
-    cols = list(columns)
-    if at_most is not None and cols:
-        approx = df.agg(*[F.approx_count_distinct(F.col(c), 0.01).alias(f"a{i}") for i, c in enumerate(cols)]).first()
-        cols = [c for i, c in enumerate(cols) if approx[f"a{i}"] <= max(APPROX_DISTINCT_CUTOFF, 2 * at_most)]
+
+    def collect(batches):
+        import pyarrow as pa
+
+        found: dict[str, set] = {column: set() for column in columns}
+        for batch in batches:
+            for column, values in found.items():
+                if len(values) <= at_most:
+                    new = (value for value in batch.column(column).unique().to_pylist() if value is not None)
+                    for value in new:
+                        values.add(value)
+                        if len(values) > at_most:
+                            break
+        pairs = [(column, value) for column, values in found.items() for value in values]
+        yield pa.RecordBatch.from_arrays([pa.array(side, pa.string()) for side in (zip(*pairs, strict=True) if pairs else ([], []))], ["column", "value"])
+
+    texts = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    return texts.mapInArrow(collect, "column string, value string").distinct()
+
+
+def distinct_counts(df: DataFrame, columns: Sequence[str], at_most: int) -> DataFrame:
+    """``(column, n_distinct)`` of the columns with at most so many distinct non-null values, exactly."""
     spark = df.sparkSession
-    if not cols:
+    if not columns:
         return spark.createDataFrame([], "column string, n_distinct long")
-    pairs = _unpivot(df, cols).where(F.col("value").isNotNull()).distinct()
-    counts = pairs.groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
-    names = spark.createDataFrame([(c,) for c in cols], "column string")
+    counts = few_values(df, columns, at_most).groupBy("column").agg(F.count(F.lit(1)).alias("n_distinct"))
+    names = spark.createDataFrame([(c,) for c in columns], "column string")
     out = names.join(counts, "column", "left").select("column", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
-    return out.where(F.col("n_distinct") <= at_most) if at_most is not None else out
+    return out.where(F.col("n_distinct") <= at_most)
 
 
 def low_cardinality_columns(df: DataFrame, limit: int = 50) -> DataFrame:

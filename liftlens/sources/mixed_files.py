@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from liftlens.functions.files import uri_to_path
 from liftlens.functions.time import DAY_FIRST_FORMATS, MONTH_FIRST_FORMATS, parse_text_timestamp
+from liftlens.operators.mail import spread_over_cores
 from liftlens.operators.schema import TIMESTAMP_HINTS
-from liftlens.session import new_output_dir, reliable_checkpoint
+from liftlens.session import reliable_checkpoint, stored_table
 from liftlens.sources.csv_exports import column_names, guess_separator, is_integer, is_number, null_tokens
 from liftlens.sources.workbooks import sheet_rows
 
@@ -63,7 +64,7 @@ def file_rows(files: DataFrame) -> DataFrame:
                     )
 
     named = files.select(stem("path").alias("source_file"), "path", "content")
-    return named.repartition("path").mapInArrow(run, "source_file string, cells map<string, string>")
+    return spread_over_cores(named).mapInArrow(run, "source_file string, cells map<string, string>")
 
 
 def data_files(files: DataFrame) -> DataFrame:
@@ -74,6 +75,8 @@ def data_files(files: DataFrame) -> DataFrame:
     name = F.lower(F.regexp_extract("path", "[^/]*$", 0))
     data = files.where(name.rlike(r"\.(csv|xlsx)$") & ~name.startswith("~$") & ~name.startswith("status_mapping"))
     chosen = data.groupBy(stem("path").alias("stem")).agg(F.max("path").alias("path")).select("path")
+    # stored, so that Spark knows how small the list is and leaves the contents where they are
+    chosen = stored_table(chosen, "chosen-files")
     return data.join(chosen, "path", "left_semi")
 
 
@@ -121,10 +124,7 @@ def typed_table(rows: DataFrame, hints: Sequence[str] = TIMESTAMP_HINTS) -> Data
 
 def read_files(files: DataFrame) -> DataFrame:
     """Read, type and union the files ``(path, content)``; each file is parsed once."""
-    spark = files.sparkSession
-    path = new_output_dir(spark, "file-rows")
-    file_rows(files).write.parquet(path)
-    return typed_table(spark.read.parquet(path))
+    return typed_table(stored_table(file_rows(files), "file-rows"))
 
 
 def read_workbooks(spark: SparkSession, folder: str | list[str], pattern: str = "*.xlsx") -> DataFrame:

@@ -12,6 +12,7 @@ from liftlens.operators import process as P
 from liftlens.operators import status_analytics as SA
 from liftlens.operators.enrich import bridge_lists
 from liftlens.operators.filters import ReportFilter, apply_report_filter, date_bound
+from liftlens.operators import profile
 from liftlens.operators.profile import duplicate_rows
 from liftlens.operators.schema import infer_timestamps
 
@@ -151,3 +152,14 @@ def test_float_text_matches_python_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r[0] for r in df.select(float_text(F.col("v"))).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_duplicates_tell_nulls_apart_and_limits_are_exact(spark):
+    rows = [("x", None, 1.5), (None, "x", 1.5), ("x", None, 1.5), ("", "x", 0.0), ("", "x", -0.0), (None, None, None), (None, None, None)]
+    df = spark.createDataFrame(rows, "a string, b string, c double")
+    assert profile.duplicate_rows(df).first()[0] == len(rows) - df.distinct().count() == 3
+    assert profile.duplicate_rows(df.limit(0)).first()[0] == 0
+    # the number of values stands at, below and above the limit, also within one task
+    counts = spark.range(6000).selectExpr("cast(id % 50 as string) at", "cast(id % 51 as string) above", "cast(null as string) none", "cast(id as string) each")
+    found = {r["column"]: r.n_distinct for r in profile.low_cardinality_columns(counts.repartition(7), 50).collect()}
+    assert found == {"at": 50, "none": 0}
