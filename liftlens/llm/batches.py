@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.session import new_output_dir
@@ -74,27 +74,31 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def training_sample(labelled: DataFrame, text_col: str, label_col: str, rows: int, chars: int) -> list:
+def text_key(text_col: str) -> list[Column]:
+    """What stands for a text while training texts are chosen: ``key``, its hash, and ``size``, its length."""
+    return [F.xxhash64(F.col(text_col)).alias("key"), F.length(text_col).alias("size")]
+
+
+def training_sample(labelled: DataFrame, texts: DataFrame, text_col: str, rows: int, chars: int) -> list[Row]:
     """At most ``rows`` different whole texts with their labels, of ``chars`` characters together, for a classifier.
 
-    Texts are chosen by their hash, so the choice does not depend on how the table is split. One that
-    no longer fits is passed over; if none fits at all, the shortest is taken.
+    ``labelled`` has ``key, size, label`` of the texts to learn from, so that only the chosen texts leave
+    their place in ``texts``. They are chosen by their hash, whatever way the tables are split. One that no
+    longer fits is passed over; if none fits at all, the shortest is taken.
     """
-    order = F.xxhash64("text")
-    usable = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where(
-        F.col("label").isNotNull() & F.col("text").isNotNull()
-    )
-    different = usable.agg(F.approx_count_distinct(order)).first()[0]
+    usable = stored(labelled.where("key is not null and size is not null and label is not null").select("key", "size", "label"))
+    different = usable.agg(F.approx_count_distinct("key")).first()[0]
     share = min(1.0, 1.5 * rows / max(different, 1))
-    sampled = usable.where(F.pmod(order, F.lit(1 << 30)) <= int(share * (1 << 30)))
-    sizes = sampled.select(order.alias("key"), "label", F.length("text").alias("size"))
-    found = sizes.distinct().orderBy("key", "label").limit(rows).collect()
+    sampled = usable.where(F.pmod("key", F.lit(1 << 30)) <= int(share * (1 << 30)))
+    found = sampled.distinct().orderBy("key", "label").limit(rows).collect()
     picked, left = [], chars
     for row in found:
         if row.size <= left:
-            picked.append(row.key)
+            picked.append(row)
             left -= row.size
     if found and not picked:
-        picked = [min(found, key=lambda row: row.size).key]
-    chosen = sampled.where(order.isin(list(set(picked)))).dropDuplicates(["text", "label"])
-    return chosen.orderBy(order, "label").limit(len(picked)).collect()
+        picked = [min(found, key=lambda row: row.size)]
+    key = text_key(text_col)[0]
+    chosen = texts.where(key.isin([row.key for row in picked])).select(key, F.col(text_col).alias("text")).dropDuplicates(["key"])
+    whole = {row.key: row.text for row in chosen.collect()}
+    return [Row(text=whole[row.key], label=row.label) for row in picked]

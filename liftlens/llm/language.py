@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm.batches import id_and_text, map_texts, read, training_sample
+from liftlens.llm.batches import id_and_text, map_texts, read, text_key, training_sample
 
 #: Labelled texts used for fitting, and their characters together, at most.
 TRAINING_TEXTS = 4_000
@@ -82,7 +82,8 @@ class KernelClassifier:
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> KernelClassifier | None:
     """Fit on a bounded sample of the rows that have a text and a label; None if there are none."""
     lettered = labelled.where(F.col(text_col).rlike(r"\p{L}"))
-    rows = training_sample(lettered, text_col, label_col, TRAINING_TEXTS, TRAINING_CHARS)
+    known = lettered.select(*text_key(text_col), F.col(label_col).alias("label"))
+    rows = training_sample(known, lettered, text_col, TRAINING_TEXTS, TRAINING_CHARS)
     return KernelClassifier([r.text for r in rows], [r.label for r in rows]) if rows else None
 
 

@@ -11,7 +11,9 @@ sequence of each task can have room left.
 
 from __future__ import annotations
 
+import math
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,9 @@ END_ID = 1
 #: A shard ends at this many documents or tokens.
 SHARD_DOCUMENTS = 1_024
 SHARD_TOKENS = 4 << 20
+#: Tokens of a range of documents that one task packs, unless that makes more tasks than Spark's setting for
+#: shuffles allows, and documents looked at for each bound between two ranges.
+RANGE_TOKENS, BOUND_DOCUMENTS = 4 << 20, 100
 #: The usual BM25 constants: saturation of repeated terms, and weight of the document length.
 K1, B = 1.2, 0.75
 
@@ -45,7 +50,7 @@ class TokenWeights:
 
     def __init__(self, frequency: np.ndarray, total: int, mean: float):
         self.idf = np.log1p((total - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-        self.mean = mean
+        self.total, self.mean = total, mean
         # a token of one document relates it to no other
         self.draw = (frequency > 1) / -np.log(np.random.default_rng(0).uniform(1e-9, 1 - 1e-9, len(frequency)))
 
@@ -165,25 +170,45 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
     """The token ids of each document; ``position`` tells equal rows apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = worker_encoder(definition), END_ID.to_bytes(4, "little")
+        encoder = worker_encoder(definition)
         for batch in pieces(batches):
-            ids = [encoder.encode(text) + end for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ids = encoder.encode_texts(batch.column("text"), END_ID)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.cast(pa.binary())], ["doc_id", "ids"])
 
     tokens = docs.mapInArrow(run, "doc_id long, ids binary")
     return stored(tokens.withColumn("position", F.monotonically_increasing_id()))
 
 
 def in_order_of_content(tokens: DataFrame, weights: TokenWeights) -> DataFrame:
-    """Related documents close together, in ranges that also divide a large group of equal ones."""
+    """Related documents close together, in ranges that also divide a large group of equal ones.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The ranges are bounded by the places of some documents, as in any range partitioning. Looking up
+    those first spares the pass over all documents that Spark would make to find the bounds.
+    """
+    most = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(1, min(most, math.ceil(weights.mean * weights.total / RANGE_TOKENS)))
+    share = min(1.0, ranges * BOUND_DOCUMENTS / max(weights.total, 1))
+
+    def places(batch: pa.RecordBatch) -> list[int]:
+        return [weights.place(np.frombuffer(ids, "<u4")) for ids in batch.column("ids").to_pylist()]
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "ids"):
-            places = [weights.place(np.frombuffer(ids, "<u4")) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())], [*batch.schema.names, "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(places(batch), pa.int64()), batch.column("position")], ["place", "position"])
 
-    placed = tokens.mapInArrow(run, "doc_id long, ids binary, position long, place long")
-    return placed.repartitionByRange("place", "position").sortWithinPartitions("place", "position")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "ids"):
+            found = places(batch)
+            ranges = [bisect_right(bounds, at) for at in zip(found, batch.column("position").to_pylist(), strict=True)]
+            arrays = [*batch.columns, pa.array(found, pa.int64()), pa.array(ranges, pa.int32())]
+            yield pa.RecordBatch.from_arrays(arrays, [*batch.schema.names, "place", "range"])
+
+    drawn = F.pmod(F.xxhash64("position"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
+    some = tokens.where(drawn).select("ids", "position").mapInArrow(look_up, "place long, position long")
+    some = sorted(tuple(row) for row in some.collect()) if ranges > 1 else []
+    bounds = [some[len(some) * i // ranges] for i in range(1, ranges)] if some else []
+    placed = tokens.mapInArrow(run, "doc_id long, ids binary, position long, place long, range int")
+    return placed.repartitionById(ranges, "range").sortWithinPartitions("place", "position")
 
 
 def pack(

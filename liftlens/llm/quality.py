@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm.batches import byte_view, id_and_text, pieces, read, training_sample
+from liftlens.llm.batches import byte_view, id_and_text, pieces, read, text_key, training_sample
 from liftlens.llm.language import held_out
 
 #: Labelled texts used for fitting, and their characters together, at most.
@@ -110,13 +110,16 @@ class ByteNetwork:
         }
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> ByteNetwork:
-    """Fit on a bounded sample of the rows that have a text and a label of 0 or 1.
+def fit(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
+) -> ByteNetwork:
+    """Fit on a bounded sample of the documents that have a text and, in ``labels``, a label of 0 or 1.
 
-    Without any such row the network stays untrained.
+    Without any such document the network stays untrained.
     """
-    usable = labelled.where(F.col(label_col).isin(0, 1))
-    rows = training_sample(usable, text_col, label_col, TRAINING_TEXTS, TRAINING_CHARS)
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label"))
+    labelled = docs.select(id_col, *text_key(text_col)).join(known, id_col)
+    rows = training_sample(labelled, docs, text_col, TRAINING_TEXTS, TRAINING_CHARS)
     network = ByteNetwork()
     if rows:
         texts = [np.frombuffer(row.text.encode(), np.uint8) for row in rows]
@@ -143,7 +146,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     held = held_out(folds=5, fold=0)
-    training = docs.select("doc_id", "text").join(labels.select("doc_id", "quality").where(~held), "doc_id")
-    return score(docs, fit(training)).select(
+    return score(docs, fit(docs, labels.where(~held))).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.llm.batches import id_and_text, map_texts, pieces, read
-from liftlens.llm.words import CACHE_WORDS, WordEncoder, read_tokenizer, split_words, worker_encoder
+from liftlens.llm.words import WordEncoder, read_tokenizer, split_words, worker_encoder
 
 #: Words in the broadcast table (a few MB), and the most that one task proposes for it.
 TABLE_WORDS = 32_768
 TASK_WORDS = 8_192
+#: Words that a task counts at a time, and those it goes on with when there are more.
+COUNTED_WORDS, KEPT_WORDS = 500_000, 125_000
 
 
 class Lengths(dict):
@@ -42,8 +44,8 @@ def frequent_word_lengths(texts: DataFrame, definition: str, size: int = TABLE_W
         for batch in pieces(batches):
             for text in batch.column("text").to_pylist():
                 counts.update(split_words(text))
-            if len(counts) > CACHE_WORDS // 2:
-                counts = Counter(dict(counts.most_common(CACHE_WORDS // 8)))
+            if len(counts) > COUNTED_WORDS:
+                counts = Counter(dict(counts.most_common(KEPT_WORDS)))
         top = [(word, n) for word, n in counts.most_common(TASK_WORDS) if len(word) <= 64]
         yield pa.RecordBatch.from_pydict({"word": [w for w, _ in top], "n": [n for _, n in top]})
 

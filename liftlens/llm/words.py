@@ -11,9 +11,12 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Cached words per worker; the cache starts anew when it is full.
-CACHE_WORDS = 1_000_000
+#: Words in the younger half of a worker's cache. When it is full it becomes the older half, so frequent
+#: words stay and the cache holds twice as many, some 120 MB, at most.
+CACHE_WORDS = 300_000
 #: Letters whose lower case and composition need no context, then plain punctuation.
 SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|]*)")
 
@@ -38,6 +41,7 @@ class WordEncoder(dict):
         from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -46,22 +50,39 @@ class WordEncoder(dict):
         self.spelled = {code: level.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x100)}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
         simple = SIMPLE.fullmatch(word)
-        if simple and (simple[2] or not word.islower()):
-            ids = self[simple[1].lower()] + (self[simple[2]] if simple[2] else b"")
-        elif simple:  # one lower-case word: the steps before the model would leave it as it is
-            tokens = self.tokenizer.model.tokenize(word.translate(self.spelled))
-            ids = b"".join(token.id.to_bytes(4, "little") for token in tokens)
-        else:
+        if simple and (simple[2] or not word.islower()):  # put together, so that only its parts are kept
+            return self[simple[1].lower()] + (self[simple[2]] if simple[2] else b"")
+        ids = self.older.get(word)
+        if ids is None and simple:  # one lower-case word: the steps before the model would leave it as it is
+            tokens = self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelled))
+            ids = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        elif ids is None:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self) >= CACHE_WORDS:
+            self.older = dict(self)
+            self.clear()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, split_words(text)))
+    def encode_texts(self, texts: pa.Array, end: int) -> pa.Array:
+        """The ids of each text and a last one, as bytes. Each different word is looked up once."""
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        known = [self[word] for word in coded.dictionary.to_pylist()]
+        known.append(end.to_bytes(4, "little"))
+        table = np.frombuffer(b"".join(known), "<u4")
+        sizes = np.fromiter(map(len, known), np.int32, len(known)) // 4
+        firsts = np.cumsum(sizes, dtype=np.int32) - sizes
+        counts = words.value_lengths().to_numpy()
+        # the last word of the table ends each text
+        codes = np.insert(coded.indices.to_numpy(), np.cumsum(counts), len(known) - 1)
+        size = sizes[codes]
+        ends = np.cumsum(size, dtype=np.int64)
+        ids = table[np.repeat(firsts[codes] - (ends - size), size) + np.arange(ends[-1])]
+        offsets = np.concatenate([[0], ends[np.cumsum(counts + 1) - 1]]) * 4
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 @lru_cache(maxsize=1)

@@ -13,7 +13,7 @@ import pytest
 import corpus_pipeline
 from liftlens.llm import decontamination, infilling, language, licenses, likelihood, near_duplicates, packing
 from liftlens.llm import quality, repeated_passages, secrets, token_counts
-from liftlens.llm.batches import training_sample
+from liftlens.llm.batches import text_key, training_sample
 
 WORDS = "stair lift rail motor seat remote battery charger joint sensor track bolt hinge panel switch cable".split()
 SCHEMA = "doc_id long, text string, lang string, size int, spans string, component string"
@@ -192,8 +192,8 @@ def test_unlabelled_documents_stay_if_they_have_a_letter(spark, docs):
 
 def test_copies_take_one_place_in_a_training_sample(spark):
     rows = [(prose(i, 20), "en") for i in range(40)] + [("copied text", "en")] * 400
-    labelled = spark.createDataFrame(rows, "text string, lang string")
-    sample = training_sample(labelled, "text", "lang", 100, 1_000_000)
+    texts = spark.createDataFrame(rows, "text string, label string")
+    sample = training_sample(texts.select(*text_key("text"), "label"), texts, "text", 100, 1_000_000)
     assert sorted(row.text for row in sample) == sorted({text for text, _ in rows})
 
 
