@@ -15,6 +15,8 @@ deviation of 2.9. The radius lies over three deviations above that.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,20 +26,25 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 19
 
-WINDOW = ["doc_id", "start", "words"]
+#: A window of a text; ``version`` tells different texts with the same id apart.
+WINDOW = ["doc_id", "version", "start", "words"]
+
 
+def with_shingles(texts: DataFrame, sizes: Sequence[int] = (SHINGLE_WORDS,)) -> DataFrame:
+    """Add ``words``, the number of words, and ``shingles``, the hashes of each five in a row.
 
-def with_shingles(texts: DataFrame) -> DataFrame:
-    """Add ``words``, the number of words, and ``shingles``, the hashes of each five in a row."""
+    With more ``sizes``, ``shingles`` has an array for each of them instead.
+    """
     words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "")
 
+    def hashes(w: Column, size: int) -> Column:
+        ends = F.sequence(F.lit(size - 1), F.size(w) - 1)
+        each = F.transform(ends, lambda i: F.xxhash64(*[F.get(w, i - k) for k in range(size)]))
+        return F.when(F.size(w) >= size, each).otherwise(F.array().cast("array<bigint>"))
+
     def hashed(w: Column) -> Column:
-        ends = F.sequence(F.lit(SHINGLE_WORDS - 1), F.size(w) - 1)
-        each = F.transform(ends, lambda i: F.xxhash64(*[F.get(w, i - k) for k in range(SHINGLE_WORDS)]))
-        return F.struct(
-            F.size(w).alias("words"),
-            F.when(F.size(w) >= SHINGLE_WORDS, each).otherwise(F.array().cast("array<bigint>")).alias("shingles"),
-        )
+        found = [hashes(w, size) for size in sizes]
+        return F.struct(F.size(w).alias("words"), (found[0] if len(found) == 1 else F.array(*found)).alias("shingles"))
 
     # the words are a lambda's argument, so that no rewrite of the plan splits the text once per shingle
     found = texts.withColumn("found", F.get(F.transform(F.array(words), hashed), F.lit(0)))
@@ -83,45 +90,62 @@ def find_leaks(
     """Benchmark items that occur in documents with a similarity of 0.8 or more.
 
     One row per document and item: ``doc_id, item_id, similarity``, and the most similar window as
-    ``start`` (words before it) and ``words``. Case and punctuation do not matter. Texts and items
-    that are null or have fewer than five words match nothing. Repeated rows count once; other
-    columns are ignored.
+    ``start`` (words before it) and ``words``. Case and punctuation do not matter. An item of fewer than
+    five words counts as one shingle, so all its words have to occur in a row. Texts and items that are
+    null or without words match nothing. Repeated rows count once; other columns are ignored.
     """
-    texts = id_and_text(docs, id_col, text_col)
-    items = with_shingles(
+    texts = id_and_text(docs, id_col, text_col).withColumn("version", F.xxhash64("text"))
+    items = stored(
         benchmark.select(F.col(item_col).alias("item_id"), F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "text"))
     )
-    item_shingles = stored(items.select("item_id", "item", "words", F.posexplode_outer("shingles").alias("at", "h")))
+    counted = with_shingles(items)
+    # a shorter item is one shingle of its own size, of which there are at most four
+    short = sorted(row.words for row in counted.where(F.col("words").between(1, SHINGLE_WORDS - 1)).select("words").distinct().collect())
+    sizes = [SHINGLE_WORDS, *short]
+
+    def own(shingles: str) -> Column:
+        """The shingles of the size that a window of ``words`` words is made of."""
+        if not short:
+            return F.col(shingles)
+        place = F.coalesce(F.array_position(F.lit(short), F.col("words").cast("int")), F.lit(0))
+        return F.get(shingles, place.cast("int"))
+
+    item_shingles = stored(
+        with_shingles(items, sizes).select("item_id", "item", "words", F.posexplode_outer(own("shingles")).alias("at", "h"))
+    )
 
     # windows of an item's size, wherever a document shares a shingle with it
-    places = item_shingles.select("h", F.col("words").alias("size"), "at").distinct()
+    places = item_shingles.where("h is not null").select("h", "item", F.col("words").alias("size"), "at")
     size, start = F.col("size"), F.col("p") - F.col("at")
-    anchored = (
-        with_shingles(texts)
-        .select("doc_id", "words", F.posexplode_outer("shingles").alias("p", "h"))
+    shingled = with_shingles(texts, sizes)
+    if short:
+        shingled = shingled.withColumn("shingles", F.explode("shingles"))
+    anchored = stored(
+        shingled.select("doc_id", "version", "words", F.posexplode("shingles").alias("p", "h"))
         .join(places, "h")
-        .select("doc_id", F.greatest(F.lit(0), F.least(start, F.col("words") - size)).alias("start"), size.alias("words"))
+        .select("doc_id", "version", F.greatest(F.lit(0), F.least(start, F.col("words") - size)).alias("start"), size.alias("words"), "item")
+        .distinct()
     )
-    windows = stored(anchored.groupBy("doc_id").agg(F.collect_set(F.struct("start", "words")).alias("windows")))
-    inside = F.slice("shingles", F.col("window.start") + 1, F.col("window.words") - (SHINGLE_WORDS - 1))
+    windows = stored(anchored.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "words")).alias("windows")))
+    last = F.least(F.lit(SHINGLE_WORDS), F.col("words")) - 1
+    inside = F.slice(own("shingles"), F.col("start") + 1, F.greatest(F.col("words") - last, F.lit(1)))
     counted = stored(
-        with_shingles(texts.join(windows, "doc_id"))
-        .select("doc_id", "shingles", F.explode_outer("windows").alias("window"))
-        .select("doc_id", "window.start", "window.words", F.explode_outer(inside).alias("h"))
+        with_shingles(texts.join(windows, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]), sizes)
+        .select("doc_id", "version", "shingles", F.inline("windows"))
+        .select(*WINDOW, F.explode_outer(inside).alias("h"))
         .groupBy(*WINDOW, "h")
         .agg(F.count("*").alias("n"))
     )
     item_counts = item_shingles.groupBy("item_id", "item", "words", "h").agg(F.count("*").alias("n"))
 
-    window_prints = fingerprint(WINDOW, counted)
-    item_prints = fingerprint(["item_id", "item", "words"], item_counts).withColumnsRenamed(
-        {"total": "item_total", "print": "item_print"}
-    )
+    # a window is compared with the items that it was lined up with, and only if their prints share a block
+    window_prints = anchored.join(fingerprint(WINDOW, counted), WINDOW)
+    item_prints = fingerprint(["item_id", "item"], item_counts).withColumnsRenamed({"total": "item_total", "print": "item_print"})
     near = (
         window_prints.select("*", F.inline(blocks(F.col("print"))))
-        .join(item_prints.select("*", F.inline(blocks(F.col("item_print")))), ["words", "block", "value"])
+        .join(item_prints.select("*", F.inline(blocks(F.col("item_print")))), ["item", "block", "value"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select(*WINDOW, "item_id", "item", (F.col("total") + F.col("item_total")).alias("both"))
         .distinct()

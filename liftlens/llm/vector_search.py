@@ -164,12 +164,14 @@ def search(
 
     Ties go to the smaller id; a query never finds rows with its own id, nor vectors of another
     length. Null vectors and ones with a null or non-finite component take no part. Repeated rows
-    are found repeatedly; other columns are ignored.
+    are found repeatedly but asked once; other columns are ignored.
     """
     share_library(vectors.sparkSession)
     index = stored(build_index(quantised(vectors, id_col, vector_col)))
+    # a repeated query is asked once; of different vectors with one id, the smallest counts
+    different = quantised(queries, id_col, vector_col).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     asked = stored(
-        quantised(queries, id_col, vector_col).mapInArrow(
+        different.mapInArrow(
             lambda batches: _packed(batches, BLOCK_QUERIES, False), BLOCK_SCHEMA
         )
     ).select(F.col("block").alias("group"), "dims", F.col("ids").alias("query_ids"), F.col("data").alias("queries"))

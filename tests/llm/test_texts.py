@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -171,6 +172,44 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_match_a_plain_search(spark):
+    """Every window of an item's size against the item, also short items, repeated rows and clashing columns."""
+    picks = random.Random(8)
+    items = {i: prose(i, n) for i, n in enumerate((1, 3, 4, 5, 6, 40, 41, 60), 100)} | {200: "unheard of", 201: "never seen"}
+    texts = []
+    for i in range(60):
+        words = prose(1000 + i, 300).replace("stair", "stairs").split() if i % 2 else ["filler"] * 50
+        for item in picks.sample(sorted(items), 2):
+            copied = items[item].split()
+            for _ in range(picks.choice([0, 0, 1, 3])):
+                copied[picks.randrange(len(copied))] = "changed"
+            at = picks.randrange(len(words))
+            words[at:at] = copied
+        texts.append(" ".join(words))
+    rows = [(i, text, 1, 2) for i, text in enumerate([*texts, "word " * 60_000 + items[105]])]
+    docs = spark.createDataFrame([*rows, rows[0], rows[0], (5, "another text of the same id " + items[106], 1, 2)], "doc_id long, text string, words int, item int")
+    benchmark = spark.createDataFrame([(i, text, 3, 4) for i, text in items.items()], "item_id long, text string, h int, start int")
+
+    def grams(words: list[str], size: int) -> Counter:
+        return Counter(tuple(words[at : at + size]) for at in range(len(words) - size + 1))
+
+    expected = set()
+    for row in set(docs.collect()):
+        words = row.text.split()
+        for item, text in items.items():
+            wanted = text.split()
+            size = min(5, len(wanted))
+            known = grams(wanted, size)
+            starts = {at - p for at in range(len(words)) for p in range(len(wanted)) if words[at] == wanted[p] and tuple(words[at : at + size]) in known}
+            for start in {max(0, min(at, len(words) - len(wanted))) for at in starts}:
+                window = grams(words[start : start + len(wanted)], size)
+                common = (window & known).total()
+                if common / (window.total() + known.total() - common) >= 0.8:
+                    expected.add((row.doc_id, item))
+    found = [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
 def held_out_share(rows, right) -> float:
     held = [row for row in rows if row.held_out]
     return sum(map(right, held)) / len(held)
