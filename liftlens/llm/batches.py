@@ -33,10 +33,10 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about ``BATCH_BYTES`` of text."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds about ``size`` bytes of text."""
     for batch in batches:
-        rows = max(1, batch.num_rows * BATCH_BYTES // max(batch.column(column).nbytes, 1))
+        rows = max(1, batch.num_rows * size // max(batch.column(column).nbytes, 1))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
 

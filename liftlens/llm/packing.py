@@ -27,6 +27,8 @@ from liftlens.llm.words import read_tokenizer, worker_encoder
 
 SEQUENCE = 2048
 END_ID = 1
+#: Bytes of text encoded at a time: the tables of words and tokens take many times as much.
+ENCODED_BYTES = 2 << 20
 #: A shard ends at this many documents or tokens.
 SHARD_DOCUMENTS = 1_024
 SHARD_TOKENS = 4 << 20
@@ -171,7 +173,7 @@ def encoded(docs: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition)
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=ENCODED_BYTES):
             ids = encoder.encode_texts(batch.column("text"), END_ID)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.cast(pa.binary())], ["doc_id", "ids"])
 
