@@ -16,7 +16,11 @@ BATCH_BYTES = 8 << 20
 
 
 def share_library(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library from where this process did."""
+    """Prepare a session for tasks in Python: workers on this machine can import the library from where
+    this process did, and get texts in batches of a bounded size, as Spark's usual 64 MB take several
+    times as much in each of two processes.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{BATCH_BYTES}b")
     spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
 
 
