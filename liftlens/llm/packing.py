@@ -28,7 +28,7 @@ from liftlens.llm.words import read_tokenizer, worker_encoder
 SEQUENCE = 2048
 END_ID = 1
 #: Bytes of text encoded at a time: the tables of words and tokens take many times as much.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 4 << 20
 #: A shard ends at this many documents or tokens.
 SHARD_DOCUMENTS = 1_024
 SHARD_TOKENS = 4 << 20

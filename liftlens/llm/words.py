@@ -15,8 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words in the younger half of a worker's cache. When it is full it becomes the older half, so frequent
-#: words stay and the cache holds twice as many, some 120 MB, at most.
-CACHE_WORDS = 300_000
+#: words stay and the cache holds twice as many, some 200 MB, at most.
+CACHE_WORDS = 500_000
 #: Letters whose lower case and composition need no context, then plain punctuation.
 SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|]*)")
 
