@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.llm.batches import id_and_text, pieces, read, stored
@@ -30,8 +30,10 @@ from liftlens.llm.language import held_out
 VOCABULARY = "piece_bpe_32k.model"
 #: Words whose counts are broadcast.
 TABLE_WORDS = 150_000
-#: Words that a task counts, or keeps likelihoods of, before it starts anew.
+#: Different words that a task counts before it hands them on.
 CACHE_WORDS = 400_000
+#: Bytes of words whose pieces are looked up at a time.
+LATTICE_BYTES = 64 << 10
 
 
 def split_words(text: str) -> list[bytes]:
@@ -84,46 +86,86 @@ def count_pieces(words: DataFrame, vocabulary: bytes) -> np.ndarray:
     return counts
 
 
-class Lattice(dict):
-    """Maps a word to the natural logarithm of its piece likelihood."""
+class Lattice:
+    """Piece likelihoods of words, summed over all ways to cut each word."""
 
     def __init__(self, vocabulary: bytes, counts: np.ndarray, texts: int):
         from sentencepiece import SentencePieceProcessor
 
-        super().__init__()
         model = SentencePieceProcessor(model_proto=vocabulary)
         counts = counts + 1.0  # every piece keeps some probability
         counts[model.eos_id()] += texts
-        logs = np.log(counts / counts.sum()).tolist()
-        names = [model.id_to_piece(i) for i in range(len(logs))]
-        self.end = logs[model.eos_id()]
-        self.bytes = [logs[model.piece_to_id(f"<0x{byte:02X}>")] for byte in range(256)]
-        self.logs = {n: v for i, (n, v) in enumerate(zip(names, logs, strict=True)) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))}
-        self.longest = max(map(len, self.logs))
-
-    def __missing__(self, word: bytes) -> float:
-        text = "▁" + word.decode()
-        size, logs, longest = len(text), self.logs, self.longest
-        ways: list[list[float]] = [[] for _ in range(size + 1)]
-        ways[0].append(0.0)
-        for start in range(size):
-            before = ways[start]
-            top = max(before)
-            total = top + math.log(sum([math.exp(x - top) for x in before])) if len(before) > 1 else top
-            ways[start] = []
-            for end in range(start + 1, min(start + longest, size) + 1):
-                piece = logs.get(text[start:end])
-                if piece is not None:
-                    ways[end].append(total + piece)
-            spelled = sum([self.bytes[byte] for byte in text[start].encode()])
-            ways[start + 1].append(total + spelled)
-        top = max(ways[size])
-        result = top + math.log(sum([math.exp(x - top) for x in ways[size]]))
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = result
-        return result
+        logs = np.log(counts / counts.sum())
+        self.end = float(logs[model.eos_id()])
+        self.bytes = logs[[model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]]
+        special = (model.is_control, model.is_byte, model.is_unknown)
+        pieces = {model.id_to_piece(i): logs[i] for i in range(len(logs)) if not any(test(i) for test in special)}
+        pieces = {piece: log for piece, log in pieces.items() if "\n" not in piece}
+        self.longest = max(map(len, pieces))
+        # the pieces as a tree, whose edges are sorted by the node they leave and their character
+        nodes = {"": 0}
+        for piece in pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        edges = sorted((nodes[path[:-1]] << 21 | ord(path[-1]), node) for path, node in nodes.items() if path)
+        self.edges, self.targets = np.array([*edges, (1 << 62, 0)]).T.copy()
+        self.logs = np.array([pieces.get(path, -np.inf) for path in nodes])
+
+    def likelihoods(self, words: list[bytes]) -> np.ndarray:
+        """Natural logarithm of each word's likelihood; equal words are worked out once."""
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        order = sorted(range(len(different)), key=lambda i: -len(different[i]))
+        found, start = np.zeros(len(different)), 0
+        while start < len(order):  # words of similar length together, of a bounded size unless one is longer
+            some = order[start : start + max(1, LATTICE_BYTES // (len(different[order[start]]) + 4))]
+            found[some] = self._forward([different[i] for i in some])
+            start += len(some)
+        return found[coded.indices.to_numpy()]
+
+    def _forward(self, words: list[bytes]) -> np.ndarray:
+        mark = "▁".encode()
+        text = mark + (b"\n" + mark).join(words) + b"\n"
+        data = np.frombuffer(text, np.uint8)
+        spelled = np.add.reduceat(self.bytes[data], np.flatnonzero(data & 0xC0 != 0x80))
+        codes = np.frombuffer(text.decode().encode("utf-32-le"), "<u4").astype(np.int64)
+        ends = np.flatnonzero(codes == ord("\n"))
+        firsts = np.concatenate([[0], ends[:-1] + 1])
+        # last[i, k]: the piece of k + 1 characters that ends before character i
+        last = np.full((len(codes), self.longest), -np.inf)
+        start = at = np.flatnonzero(codes != ord("\n"))
+        node = np.zeros(len(start), np.int64)
+        for size in range(self.longest):
+            step = node << 21 | codes[at]
+            edge = np.searchsorted(self.edges, step)
+            hit = np.flatnonzero(self.edges[edge] == step)
+            start, at, node = start[hit], at[hit] + 1, self.targets[edge[hit]]
+            last[at, size] = self.logs[node]
+        last[1:, 0] = np.logaddexp(last[1:, 0], spelled[:-1])  # any character can be spelled in bytes
+        # forward recursion, one more character of all words at a time
+        sizes = ends - firsts
+        order = np.argsort(-sizes, kind="stable")
+        firsts, longer = firsts[order], np.searchsorted(-sizes[order], -np.arange(sizes.max() + 1), "right")
+        total = np.zeros(len(codes))
+        for size in range(1, len(longer)):
+            here = firsts[: longer[size]] + size
+            back = min(size, self.longest)
+            ways = total[here[:, None] - np.arange(1, back + 1)] + last[here, :back]
+            top = ways.max(axis=1)
+            total[here] = top + np.log(np.exp(ways - top[:, None]).sum(axis=1))
+        return total[ends]
+
+
+def frequent_words(counts: DataFrame) -> list[Row]:
+    """The words of the highest counts, ``TABLE_WORDS`` at most. A histogram of counts gives the lowest one."""
+    step = F.floor(F.log2("n") * 8)
+    least, left = None, TABLE_WORDS
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row.step
+    return [] if least is None else counts.where(step >= least).collect()
 
 
 def score_texts(
@@ -158,20 +200,19 @@ def score_texts(
             model = math.log(count + smooth * math.exp(likelihood))
         return math.log10((count + 1) / (n + distinct + 1)), (model - math.log(n + smooth)) / ln10
 
-    frequent = counts.orderBy(F.desc("n"), "word").limit(TABLE_WORDS).collect()
-    table = {bytes(row.word): logs(row.n, lattice[bytes(row.word)]) for row in frequent}
-    shared = docs.sparkSession.sparkContext.broadcast((table, piece_counts))
+    frequent = frequent_words(counts)
+    found = lattice.likelihoods([bytes(row.word) for row in frequent]).tolist()
+    table = {bytes(row.word): logs(row.n, value) for row, value in zip(frequent, found, strict=True)}
+    shared = docs.sparkSession.sparkContext.broadcast((table, lattice))
     end_logs = logs(ends, lattice.end)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, piece_counts = shared.value
-        lattice = Lattice(vocabulary, piece_counts, ends)
+        table, lattice = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in pieces(batches):
             rows: list[int] = []
             words: list[bytes] = []
             numbers: list[int] = []
-            values: list[float] = []
             totals = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 found = split_words(text)
@@ -180,7 +221,6 @@ def score_texts(
                 rows += [row] * len(rare)
                 words += rare.keys()
                 numbers += rare.values()
-                values += [lattice[word] for word in rare]
                 base, score = (sum(x) for x in zip(end_logs, *known, strict=True))
                 totals.append((row, doc_id, len(found) + 1, len(known) + (ends > 0), base, score))
                 row += 1
@@ -192,7 +232,7 @@ def score_texts(
                 pa.array(rows + list(row_ids), pa.int64()),
                 pa.array(keys, pa.binary()),
                 pa.array(numbers + [0] * len(totals), pa.int64()),
-                pa.array(values + [0.0] * len(totals), pa.float64()),
+                pa.array(np.append(lattice.likelihoods(words), np.zeros(len(totals)))),
                 *(
                     pa.concat_arrays([none(empty, kind), pa.array(column, kind)])
                     for column, kind in (

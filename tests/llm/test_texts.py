@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from liftlens.llm import decontamination, infilling, language, licenses, likelihood, near_duplicates, packing
@@ -251,3 +252,40 @@ def test_likelihood_counts(spark):
     assert rows[2].base_score == pytest.approx(np.log10([2 / 8, 1 / 8, 2 / 8]).sum())
     assert rows[2].score < rows[3].score < 0
     assert re.fullmatch(r"-\d+\.\d+", str(rows[1].score))
+
+
+def test_piece_likelihood_sums_all_segmentations():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], likelihood.VOCABULARY)
+    with open(path, "rb") as file:
+        vocabulary = file.read()
+    model = SentencePieceProcessor(model_proto=vocabulary)
+    counts = np.random.default_rng(0).integers(0, 1000, model.get_piece_size()) + 1.0
+    lattice = likelihood.Lattice(vocabulary, counts - 1, 0)
+    share = dict(enumerate(counts / counts.sum()))
+
+    def brute(text: str) -> float:
+        if not text:
+            return 1.0
+        spelled = np.prod([share[model.piece_to_id(f"<0x{byte:02X}>")] for byte in text[0].encode()])
+        total = spelled * brute(text[1:])
+        for end in range(1, len(text) + 1):
+            piece = model.piece_to_id(text[:end])
+            if piece != model.unk_id():
+                total += share[piece] * brute(text[end:])
+        return total
+
+    words = ["lift", "a", "été", "stairs", "😀x", "zzqj", "\0n", "lift"]
+    found = lattice.likelihoods([word.encode() for word in words])
+    assert found == pytest.approx([np.log(brute("▁" + word)) for word in words])
+    # a long word, alone and among others
+    long = b"stair" * 4000
+    assert lattice.likelihoods([b"a", long, b"b"])[1] == pytest.approx(lattice.likelihoods([long])[0])
+    assert len(lattice.likelihoods([])) == 0
+
+
+def test_frequent_words_stay_within_their_bound(spark, monkeypatch):
+    counts = spark.createDataFrame([(str(i).encode(), i) for i in range(1, 200)], "word binary, n long")
+    assert len(likelihood.frequent_words(counts)) == 199
+    monkeypatch.setattr(likelihood, "TABLE_WORDS", 50)
+    found = sorted(row.n for row in likelihood.frequent_words(counts))
+    assert 25 <= len(found) <= 50 and found == list(range(200 - len(found), 200))
