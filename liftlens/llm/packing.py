@@ -15,6 +15,7 @@ import math
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -147,38 +148,56 @@ class Packer:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
 
-def token_weights(tokens: DataFrame) -> TokenWeights:
-    """Count in how many documents each token occurs, over the whole table."""
+def token_weights(counted: DataFrame) -> TokenWeights:
+    """Add up the counts that the tasks took while encoding."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = np.zeros(1 << 16, np.int64)
-        for batch in pieces(batches, "ids"):
-            for ids in batch.column("ids").to_pylist():
-                terms = np.unique(np.frombuffer(ids, "<u4"))
-                if terms[-1] >= len(frequency):
-                    frequency = np.pad(frequency, (0, int(terms[-1])))
-                frequency[terms] += 1
+        frequency = np.zeros(0, np.int64)
+        for batch in batches:
+            for part in batch.column("frequency").to_pylist():
+                found = np.frombuffer(part, "<i8")
+                frequency = np.pad(frequency, (0, max(0, len(found) - len(frequency))))
+                frequency[: len(found)] += found
         terms = np.flatnonzero(frequency)
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(frequency[terms])], ["term", "n"])
 
-    total, length = tokens.agg(F.count("*"), F.sum(F.length("ids") / 4)).first()
-    rows = tokens.select("ids").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    total, length = counted.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    rows = counted.select("frequency").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     frequency = np.zeros(max((row.term for row in rows), default=0) + 1, np.int64)
     frequency[[row.term for row in rows]] = [row.n for row in rows]
-    return TokenWeights(frequency, total, (length or 0) / max(total, 1))
+    return TokenWeights(frequency, total, length / max(total, 1))
 
 
-def encoded(docs: DataFrame, definition: str) -> DataFrame:
-    """The token ids of each document; ``position`` tells equal rows apart."""
+def encoded(docs: DataFrame, definition: str) -> tuple[DataFrame, DataFrame]:
+    """The token ids of each document, and what each task counted: its documents, their tokens, and in how
+    many of them each token occurs. ``position`` tells equal rows apart.
+    """
+    names = ["doc_id", "ids", "documents", "tokens", "frequency"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition)
+        documents, tokens, frequency = 0, 0, np.zeros(1 << 16, np.int64)
         for batch in pieces(batches, size=ENCODED_BYTES):
             ids = encoder.encode_texts(batch.column("text"), END_ID)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.cast(pa.binary())], ["doc_id", "ids"])
+            offsets = np.frombuffer(ids.buffers()[1], np.int64) // 4
+            flat = np.frombuffer(ids.buffers()[2], "<u4")
+            frequency = np.pad(frequency, (0, max(0, int(flat.max()) + 1 - len(frequency))))
+            for start, end in pairwise(offsets.tolist()):
+                frequency[np.unique(flat[start:end])] += 1
+            documents, tokens = documents + len(ids), tokens + len(flat)
+            rest = [pa.nulls(len(ids), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.cast(pa.binary()), *rest], names)
+        if documents:
+            counts = pa.array([frequency.astype("<i8").tobytes()], pa.binary())
+            row = [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([documents]), pa.array([tokens]), counts]
+            yield pa.RecordBatch.from_arrays(row, names)
 
-    tokens = docs.mapInArrow(run, "doc_id long, ids binary")
-    return stored(tokens.withColumn("position", F.monotonically_increasing_id()))
+    tokens = docs.mapInArrow(run, "doc_id long, ids binary, documents long, tokens long, frequency binary")
+    found = stored(tokens.withColumn("position", F.monotonically_increasing_id()))
+    return (
+        found.where("ids is not null").select("doc_id", "ids", "position"),
+        found.where("frequency is not null").select("documents", "tokens", "frequency"),
+    )
 
 
 def in_order_of_content(tokens: DataFrame, weights: TokenWeights) -> DataFrame:
@@ -225,8 +244,8 @@ def pack(
     Every document ends with token 1, so null and empty texts are packed as that token alone.
     Repeated rows are packed once each; other columns are ignored.
     """
-    tokens = encoded(id_and_text(docs, id_col, text_col), read_tokenizer(tokenizer_dir))
-    weights = token_weights(tokens)
+    tokens, counted = encoded(id_and_text(docs, id_col, text_col), read_tokenizer(tokenizer_dir))
+    weights = token_weights(counted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 40, size)

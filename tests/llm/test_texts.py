@@ -11,11 +11,13 @@ from collections import Counter
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from liftlens.llm import decontamination, infilling, language, licenses, likelihood, near_duplicates, packing
 from liftlens.llm import quality, repeated_passages, secrets, token_counts
-from liftlens.llm.batches import text_key, training_sample
+from liftlens.llm.batches import id_and_text, text_key, training_sample
+from liftlens.llm.words import read_tokenizer
 
 WORDS = "stair lift rail motor seat remote battery charger joint sensor track bolt hinge panel switch cable".split()
 SCHEMA = "doc_id long, text string, lang string, size int, spans string, component string"
@@ -289,3 +291,19 @@ def test_frequent_words_stay_within_their_bound(spark, monkeypatch):
     monkeypatch.setattr(likelihood, "TABLE_WORDS", 50)
     found = sorted(row.n for row in likelihood.frequent_words(counts))
     assert 25 <= len(found) <= 50 and found == list(range(200 - len(found), 200))
+
+
+def test_token_frequencies_are_those_of_the_whole_table(spark):
+    texts = [*ODD, prose(2, 300), prose(3, 300), "stair stair stair"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    definition = read_tokenizer()
+    tokens, counted = packing.encoded(id_and_text(docs, "doc_id", "text"), definition)
+    weights = packing.token_weights(counted)
+    tokenizer = Tokenizer.from_str(definition)
+    ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID] for text in texts]
+    frequency = np.zeros(len(weights.idf))
+    for found in ids:
+        frequency[list(set(found))] += 1
+    assert tokens.count() == weights.total == len(texts)
+    assert weights.mean == pytest.approx(np.mean([len(found) for found in ids]))
+    assert weights.idf == pytest.approx(np.log1p((len(texts) - frequency + 0.5) / (frequency + 0.5)), rel=1e-5)
