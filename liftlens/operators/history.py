@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from liftlens.functions.text import float_text
 from liftlens.functions.time import elapsed_days
 from liftlens.operators.lookups import add_title
 from liftlens.operators.ranking import exact_quantiles
@@ -42,6 +43,39 @@ def status_history(reports: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def change_log(reports: DataFrame) -> DataFrame:
+    """What each export changed: one row per report, export and field that differs from its previous export.
+
+    If an export holds a report several times, its latest update counts, then the greatest status code,
+    then the greatest value of each other column in turn; NULL is lowest. Values are given as text, and
+    exports that are loaded twice change nothing.
+    """
+    fields = [name for name in reports.columns if name not in ("SR_ID", "source_file")]
+    ranked = ["UpdatedAt", "StatusFlag_ID", *(name for name in fields if name not in ("UpdatedAt", "StatusFlag_ID"))]
+    # placed by report, so that the comparison of its exports needs no second shuffle
+    rows = reports.repartition("SR_ID").groupBy("SR_ID", "source_file").agg(F.max(F.struct(*ranked)).alias("new"))
+    in_turn = Window.partitionBy("SR_ID").orderBy("source_file")
+    pairs = rows.select(
+        "SR_ID", "source_file", "new", F.lag("source_file").over(in_turn).alias("previous_file"), F.lag("new").over(in_turn).alias("old")
+    ).where("previous_file is not null")
+
+    def as_text(row: str, name: str) -> Column:
+        value, kind = F.col(row)[name], reports.schema[name].dataType.typeName()
+        if kind.startswith("timestamp"):
+            return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+        return float_text(value) if kind == "double" else value.cast("string")
+
+    changes = [
+        F.when(
+            ~F.col("new")[name].eqNullSafe(F.col("old")[name]),
+            F.struct(F.lit(name).alias("column"), as_text("old", name).alias("old_value"), as_text("new", name).alias("new_value")),
+        )
+        for name in fields
+    ]
+    found = pairs.select("SR_ID", "source_file", "previous_file", F.explode(F.array_compact(F.array(*changes))).alias("change"))
+    return found.select("SR_ID", "source_file", "change.column", "previous_file", "change.old_value", "change.new_value")
+
+
 def first_created(reports: DataFrame) -> DataFrame:
     """``(SR_ID, created)``: the earliest creation time of each report that has one."""
     dated = reports.where(F.col("SR_ID").isNotNull() & F.col("CreatedAt").isNotNull())

@@ -20,6 +20,11 @@ def report_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.status_history(reports(spark, data_dir), statuses(spark, data_dir))
 
 
+def report_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report and export, the fields that it changed, with their old and new values."""
+    return H.change_log(reports(spark, data_dir))
+
+
 def repeat_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per problem category, how many stairlifts report it again and after how many days."""
     links = T.read_table(spark, data_dir, T.REPORT_ASSETS)

@@ -28,6 +28,21 @@ def test_status_that_returns_starts_a_new_period(spark):
     ]
 
 
+def test_change_log_compares_each_export_with_the_one_before(spark):
+    rows = [
+        (7, "a", at(1), 1, 45.0, "x"), (7, "a", at(1), 1, 45.0, "x"), (7, "a", None, 9, 1.0, "z"),  # the dated row counts
+        (7, "c", at(2), 1, None, "X"), (7, "c", at(2), None, 3.0, "y"), (7, "d", at(2), 1, None, "X"), (8, "b", None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "SR_ID long, source_file string, UpdatedAt timestamp_ntz, StatusFlag_ID long, RepairTime double, note string")
+    found = sorted(map(tuple, H.change_log(df).collect()))
+    assert found == [
+        (7, "c", "RepairTime", "a", "45.0", None),
+        (7, "c", "UpdatedAt", "a", "2025-03-01 00:00:00", "2025-03-02 00:00:00"),
+        (7, "c", "note", "a", "x", "X"),
+    ]
+    assert H.change_log(df.limit(0)).count() == 0
+
+
 def test_repeat_faults_within_and_across_days(spark):
     reports = spark.createDataFrame(
         [(1, at(1), 5), (1, at(2), 5), (2, at(1, 12), 5), (3, at(4), 6), (4, None, 5), (5, at(9), 5), (6, at(9), None)],
