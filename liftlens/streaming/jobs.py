@@ -79,12 +79,13 @@ def code_trend(
     """Monthly mails per error and warning code, kept for every month (no watermark),
     so a mail dated months back still counts in its own month."""
     mails = _source(spark, source_dir, mail_schema, max_files)
-    valid = ML.valid_mails(ML.mail_records(mails, known_codes))
     pairs = F.array(
         F.struct(F.lit("error").alias("kind"), F.col("errors").alias("codes")),
         F.struct(F.lit("warning").alias("kind"), F.col("warnings").alias("codes")),
     )
-    rows = valid.select(month_start(F.col("date")).alias("month"), F.inline(pairs)).select("month", "kind", F.explode("codes").alias("code"))
+    # no filter, which would move down to the texts and search them again for every use of the date
+    per_kind = ML.mail_records(mails, known_codes).select(month_start(F.col("date")).alias("month"), F.inline(F.when(ML.is_valid(), pairs)))
+    rows = per_kind.select("month", "kind", F.explode("codes").alias("code"))
     trend = rows.groupBy("month", "kind", "code").agg(F.count(F.lit(1)).alias("n"))
     return _start(trend, checkpoint_dir, "complete", lambda df, bid: write_batch(df, bid, out_dir), available_now=available_now)
 
