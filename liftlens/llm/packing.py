@@ -218,6 +218,7 @@ def in_order_of_content(tokens: DataFrame, weights: TokenWeights) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(places(batch), pa.int64()), batch.column("position")], ["place", "position"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_encoder.cache_clear()  # all texts are encoded, and its words take as much room as the batches
         for batch in pieces(batches, "ids"):
             found = places(batch)
             ranges = [bisect_right(bounds, at) for at in zip(found, batch.column("position").to_pylist(), strict=True)]
