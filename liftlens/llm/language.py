@@ -8,6 +8,8 @@ values against them gives a score for each language. Scoring is two matrix produ
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,9 @@ LANDMARKS = 96
 #: N-grams are told apart by a hash of this many values.
 BUCKETS = 1 << 13
 RIDGE = 1e-3
-#: Texts multiplied at a time.
-BLOCK = 256
+#: Texts multiplied at a time. While fitting they go in dozens, as the matrix product takes them, so that it
+#: rounds as for all texts at once.
+BLOCK, FITTED_BLOCK = 256, 384
 UNDETERMINED = "und"
 
 
@@ -55,23 +58,28 @@ class KernelClassifier:
 
     def __init__(self, texts: list[str], labels: list[str]):
         self.names = sorted(set(labels))
-        x = spectra(texts)
         rng = np.random.default_rng(0)
         where = [np.flatnonzero(np.array(labels) == name) for name in self.names]
         share = -(-LANDMARKS // len(self.names))
         chosen = np.concatenate([rng.permutation(rows)[:share] for rows in where])
-        self.landmarks = x[chosen].T.copy()
-        kernel = (x @ self.landmarks).astype(np.float64)
+        self.landmarks = spectra([texts[i] for i in chosen]).T.copy()
+        # the spectra of all texts together would take many times the room of the texts
+        kernel = np.concatenate(list(self.kernel(texts, FITTED_BLOCK))).astype(np.float64)
         targets = np.array(labels)[:, None] == np.array(self.names)
         weights = (len(labels) / (len(self.names) * targets.sum(0)))[targets.argmax(1)][:, None]
         among = (self.landmarks.T @ self.landmarks).astype(np.float64)
         left = kernel.T @ (weights * kernel) + RIDGE * len(labels) * (among + 1e-6 * np.eye(len(chosen)))
         self.weights = np.linalg.solve(left, kernel.T @ (weights * (2.0 * targets - 1))).astype(np.float32)
 
+    def kernel(self, texts: list[str], block: int = BLOCK) -> Iterator[np.ndarray]:
+        """The kernel values of the texts against all landmarks, block by block."""
+        for start in range(0, len(texts), block):
+            yield spectra(texts[start : start + block]) @ self.landmarks
+
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         names, scores = [], []
-        for start in range(0, len(texts), BLOCK):
-            values = spectra(texts[start : start + BLOCK]) @ self.landmarks @ self.weights
+        for kernel in self.kernel(texts):
+            values = kernel @ self.weights
             best = values.argmax(1)
             odds = np.exp(4 * (values - values.max(1, keepdims=True)))
             names += [self.names[i] for i in best]

@@ -5,6 +5,7 @@ import gzip
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -247,6 +248,15 @@ def test_a_language_of_long_texts_is_learned(spark):
     assert found == {i: lang for i, _, lang in rows}
 
 
+def test_learning_languages_takes_little_memory():
+    texts = [prose(i, 12) for i in range(3_000)]
+    tracemalloc.start()
+    language.KernelClassifier(texts, ["en", "nl"] * 1_500)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 64 << 20
+
+
 def test_likelihood_counts(spark):
     docs = spark.createDataFrame([(1, "A b a"), (2, "b new"), (3, None)], "doc_id long, text string")
     rows = {r.doc_id: r for r in likelihood.score_texts(docs, docs.where("doc_id = 1")).collect()}
