@@ -17,8 +17,10 @@ import pyarrow.compute as pc
 #: Words in the younger half of a worker's cache. When it is full it becomes the older half, so frequent
 #: words stay and the cache holds twice as many, some 120 MB, at most.
 CACHE_WORDS = 300_000
-#: Letters whose lower case and composition need no context, then plain punctuation.
-SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|]*)")
+#: Letters whose lower case and composition need no context, and plain punctuation.
+LETTERS = "".join(chr(code) for code in range(0x100) if chr(code).isalpha() and chr(code) not in "ªµº")
+MARKS = ".,;:!?#$%&*|"
+SIMPLE = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
 
 
 def read_tokenizer(tokenizer_dir: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -27,6 +29,14 @@ def read_tokenizer(tokenizer_dir: str | None = None, name: str = "word_bpe_49k.j
         return file.read()
 
 
+def word_parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word as lower-case letters and the punctuation after them, or else whole, with an empty second part."""
+    stems, marks = pc.utf8_rtrim(words, MARKS), pc.utf8_ltrim(words, LETTERS)
+    simple = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(marks)), pc.binary_length(words))
+    parts = pc.if_else(simple, pc.utf8_lower(stems), words), pc.if_else(simple, marks, "")
+    return tuple(part.to_numpy(zero_copy_only=False) for part in parts)
+
+
 def split_words(text: str) -> list[str]:
     """Parts between spaces, tabs and line ends; some may be empty."""
     return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
@@ -67,10 +77,10 @@ class WordEncoder(dict):
         return ids
 
     def encode_texts(self, texts: pa.Array, end: int) -> pa.Array:
-        """The ids of each text and a last one, as bytes. Each different word is looked up once."""
+        """The ids of each text and a last one, as bytes. Each different word is looked up once, by its parts."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        known = [self[word] for word in coded.dictionary.to_pylist()]
+        known = [self[stem] + self[marks] for stem, marks in zip(*word_parts(coded.dictionary), strict=True)]
         known.append(end.to_bytes(4, "little"))
         table = np.frombuffer(b"".join(known), "<u4")
         sizes = np.fromiter(map(len, known), np.int32, len(known)) // 4

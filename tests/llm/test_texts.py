@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ import corpus_pipeline
 from liftlens.llm import decontamination, infilling, language, licenses, likelihood, near_duplicates, packing
 from liftlens.llm import quality, repeated_passages, secrets, token_counts
 from liftlens.llm.batches import id_and_text, text_key, training_sample
-from liftlens.llm.words import read_tokenizer
+from liftlens.llm.words import WordEncoder, read_tokenizer
 
 WORDS = "stair lift rail motor seat remote battery charger joint sensor track bolt hinge panel switch cable".split()
 SCHEMA = "doc_id long, text string, lang string, size int, spans string, component string"
@@ -104,6 +105,16 @@ def test_token_counts_match_the_tokenizer(docs):
         assert row.n_bytes == len(texts[row.doc_id].encode())
 
 
+def test_known_words_are_not_encoded_again_with_capitals_or_punctuation(monkeypatch):
+    encoder = WordEncoder(read_tokenizer())
+    texts = ["Rail, RAIL; <|ENDOFTEXT|> él. W\u030a, (rail) 'S", "", "ÉL... ,;"]
+    expected = [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+    found = encoder.encode_texts(pa.array(texts), 1).to_pylist()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    monkeypatch.delattr(WordEncoder, "__missing__")
+    assert len(encoder.encode_texts(pa.array(["RAIL. él, Rail... Él;"]), 1)) == 1
+
+
 def test_packing_holds_every_token_once(docs):
     rows = packing.pack(docs, size=64).collect()
     by_sequence: dict = {}
